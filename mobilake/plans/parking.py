@@ -74,11 +74,20 @@ def occupancy_fact(occupancy: DataFrame, week_key: str = "year_week") -> DataFra
     ``week_key="year_week"`` groups by ISO year and week; ``"week"`` groups by
     the ISO week number alone, so week 1 of two years is one week.
     """
-    if week_key not in ("year_week", "week"):
-        raise ValueError("week_key must be 'year_week' or 'week'")
-    daily = occupancy.groupBy("aparcamiento_id", "fecha").agg(
+    return occupancy_fact_from_daily(daily_extremes(occupancy), week_key)
+
+
+def daily_extremes(occupancy: DataFrame) -> DataFrame:
+    """Highest (``dmax``) and lowest (``dmin``) percentage per car park and day: the mergeable state of the fact."""
+    return occupancy.groupBy("aparcamiento_id", "fecha").agg(
         F.max("porcentaje_ocupacion").alias("dmax"), F.min("porcentaje_ocupacion").alias("dmin")
     )
+
+
+def occupancy_fact_from_daily(daily: DataFrame, week_key: str = "year_week") -> DataFrame:
+    """The occupancy fact from per-day extremes: a week's extremes are those of its days."""
+    if week_key not in ("year_week", "week"):
+        raise ValueError("week_key must be 'year_week' or 'week'")
     week_cols = [iso_week("fecha").alias("semana")]
     if week_key == "year_week":
         week_cols.insert(0, iso_week_year("fecha").alias("anio"))
@@ -220,3 +229,8 @@ SELECT aparcamiento_id, hora, avg(porcentaje_ocupacion) AS media, max(porcentaje
        min(porcentaje_ocupacion) AS minimo, count(*) AS lecturas
 FROM ({CLEAN_OCCUPANCY_SQL}) c GROUP BY ALL
 """
+
+SWING_LOCATION_CORRELATION_AS_WRITTEN_SQL = SWING_LOCATION_CORRELATION_SQL.replace(
+    "JOIN ({CLEAN_CAR_PARKS_SQL}) d ON f.id_aparcamiento = d.aparcamiento_id".format(CLEAN_CAR_PARKS_SQL=CLEAN_CAR_PARKS_SQL),
+    "CROSS JOIN ({CLEAN_CAR_PARKS_SQL}) d".format(CLEAN_CAR_PARKS_SQL=CLEAN_CAR_PARKS_SQL),
+)

@@ -16,7 +16,7 @@ from mobilake.operators.quality import (
     missing_columns,
     orphan_counts,
 )
-from mobilake.schemas import ALLOWED_VALUES, FEED_DOMAINS, NOT_NULL, REFERENCES
+from mobilake.schemas import ALLOWED_VALUES, FEED_DOMAINS, MUNICIPAL_TABLES, NOT_NULL, REFERENCES
 
 
 def trip_nulls(trips_raw: DataFrame) -> DataFrame:
@@ -161,3 +161,30 @@ AUDIT_ROW_COUNTS_SQL = " UNION ALL ".join(
         "estaciones_transporte", "edificios_publicos", "zonas_verdes", "consumo_energetico",
     ]
 )
+
+
+def _quoted(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+CHECK_MUNICIPAL_CONSTRAINTS_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{t}' AS tabla, 'no_nulo' AS regla, '{c}' AS columna, CAST(id AS BIGINT) AS id, CAST(NULL AS VARCHAR) AS valor "
+        f"FROM {t} WHERE {c} IS NULL"
+        for t, cols in NOT_NULL.items() for c in cols
+    ]
+    + [
+        f"SELECT '{t}', 'clave', 'id', id, CAST(id AS VARCHAR) FROM {t} "
+        f"WHERE id IN (SELECT id FROM {t} GROUP BY id HAVING count(*) > 1) OR id IS NULL"
+        for t in MUNICIPAL_TABLES
+    ]
+    + [
+        f"SELECT '{t}', 'dominio', '{c}', id, CAST({c} AS VARCHAR) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({_quoted(v)})"
+        for (t, c), v in ALLOWED_VALUES.items()
+    ]
+    + [
+        f"SELECT '{t}', 'referencia', '{c}', id, CAST({c} AS VARCHAR) FROM {t} "
+        f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL)"
+        for t, c, p, pk in REFERENCES
+    ]
+)

@@ -75,3 +75,60 @@ def save_result_table(df: DataFrame, name: str, location: str, database: str = "
     ensure_database(spark, database)
     df.write.mode("overwrite").option("path", location).saveAsTable(f"`{database}`.`{name}`")
     return spark.table(f"`{database}`.`{name}`")
+
+
+def append_checked(df: DataFrame, name: str, ddl: str, warehouse_dir: str, database: str = "mobilake") -> LoadResult:
+    """Append a batch to a table (created if absent) and check the row count grew by exactly the batch.
+
+    The table has no key: appending the same batch twice adds its rows twice.
+    """
+    spark = df.sparkSession
+    qualified = create_table(spark, database, name, ddl, f"{warehouse_dir.rstrip('/')}/{name}")
+    before = spark.table(qualified).count()
+    result = load_table(df, name, ddl, warehouse_dir, database, mode="append")
+    if result.rows_loaded != before + result.rows_written:
+        raise RuntimeError(
+            f"{name}: expected {before} + {result.rows_written} rows after the append, found {result.rows_loaded}"
+        )
+    return result
+
+
+def create_partitioned_table(
+    spark: SparkSession, database: str, name: str, ddl: str, partition_column: str, location: str
+) -> str:
+    """Create a typed Parquet table partitioned by one column if absent."""
+    ensure_database(spark, database)
+    qualified = f"`{database}`.`{name}`"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet PARTITIONED BY ({partition_column}) LOCATION '{location}'"
+    )
+    return qualified
+
+
+def merge_by_key(batch: DataFrame, qualified: str, key: str, partition_column: str) -> DataFrame:
+    """Upsert ``batch`` into a partitioned table by ``key``: batch rows replace rows with the same key,
+    new keys are inserted, other rows stay.
+
+    Only the partitions the merge touches are rewritten: those the batch
+    writes to and those holding a row the batch replaces.  Their new contents
+    are staged with ``checkpoint()`` (the table cannot be overwritten while
+    the same plan reads it), then swapped in with a dynamic partition
+    overwrite.  Applying the same batch again rewrites the same partitions
+    with the same rows.
+    """
+    spark = batch.sparkSession
+    table = spark.table(qualified)
+    target_cols = table.columns
+    batch = conform_schema(batch, table.schema)
+    keys = batch.select(key).distinct()
+    replaced_parts = table.join(keys, key, "left_semi").select(partition_column)
+    touched = batch.select(partition_column).union(replaced_parts).distinct()
+    kept = table.join(touched, partition_column, "left_semi").join(keys, key, "left_anti")
+    staged = kept.unionByName(batch).select(*target_cols).checkpoint()
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        staged.write.insertInto(qualified, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return spark.table(qualified)
