@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampNTZType, TimestampType
 
 from mobilake.functions import weekday_name
 
@@ -22,12 +22,21 @@ def dedupe_rows(df: DataFrame, copy_key: Sequence[str] | None = None) -> DataFra
     """Keep one copy of rows that are equal in every column.
 
     ``copy_key`` names columns that a table promises identify exact copies
-    (two rows equal on it are equal everywhere).  Deduplicating on the key
-    then gives the same rows while hashing fewer columns.
+    (two rows equal on it are equal everywhere).  Rows are then grouped on
+    the key (plus any variable-width columns, which are equal within a group
+    of copies anyway) and the fixed-width columns taken with ``any_value``:
+    the aggregation stays hash-based, and Catalyst drops the columns a query
+    never uses before the shuffle.
     """
-    if copy_key:
-        return df.dropDuplicates(list(copy_key))
-    return df.dropDuplicates()
+    if not copy_key:
+        return df.dropDuplicates()
+    keys = list(copy_key) + [f.name for f in df.schema.fields if f.name not in copy_key and not _fixed_width(f.dataType)]
+    rest = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in rest]).select(*df.columns)
+
+
+def _fixed_width(t) -> bool:
+    return isinstance(t, (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType))
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

@@ -50,3 +50,16 @@ def local_session(app_name: str = "mobilake", cores: int = 8) -> SparkSession:
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions from driver threads so their jobs share the cluster.
+
+    ``tasks`` maps a name to a zero-argument callable; returns name -> result.
+    The first failure is raised after every task has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    return {name: f.result() for name, f in futures.items()}
