@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mobilake.jobs.common import WAREHOUSE_DATABASE, lake_root, raw, warehouse_dir
 from mobilake.plans import bikes as plan
+from mobilake.plans.analyst import run_sql
 from mobilake.schemas import WAREHOUSE_DDL
 from mobilake.sources.catalog import load_table, read_table, save_result_table as save_table
 from mobilake.sources.lake import write_mirrored, write_zone
@@ -100,11 +101,6 @@ GROUP BY estacion_origen, estacion_destino
 """
 
 
-def run_sql(spark: SparkSession, text: str, params: dict | None = None, **views: DataFrame) -> DataFrame:
-    """Analyst SQL over named DataFrames; parameters are bound as values, never pasted into the text."""
-    return spark.sql(text, args=params or {}, **views)
-
-
 def templated_route_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Routes of occasional riders in December 2024, via parameterised SQL."""
     trips = plan.trip_fact(processed_trips(spark, source_dir))

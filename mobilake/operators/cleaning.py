@@ -30,6 +30,9 @@ def dedupe_rows(df: DataFrame, copy_key: Sequence[str] | None = None) -> DataFra
     """
     if not copy_key:
         return df.dropDuplicates()
+    if df.isStreaming:
+        # On a stream, deduplication keeps the seen keys in the state store.
+        return df.dropDuplicates(list(copy_key))
     keys = list(copy_key) + [f.name for f in df.schema.fields if f.name not in copy_key and not _fixed_width(f.dataType)]
     rest = [c for c in df.columns if c not in keys]
     return df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in rest]).select(*df.columns)

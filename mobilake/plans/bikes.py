@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mobilake.functions import date_of, hour_of, time_of_day
 from mobilake.operators.aggregates import pair_counts, top_value_by_count
+from mobilake.plans import analyst
 from mobilake.operators.cleaning import clean
 from mobilake.operators.ranking import top_k, top_per_group
 
@@ -190,8 +191,8 @@ def rider_type_conflicts(trips: DataFrame) -> DataFrame:
 
 def drill_to_detail(fact: DataFrame, tipo_usuario: str, estacion_origen: int, limit: int = 5000) -> DataFrame:
     """Fact rows behind a cross-filter, the ``limit`` smallest ids, ordered by id."""
-    filtered = fact.where((F.col("tipo_usuario") == F.lit(tipo_usuario)) & (F.col("estacion_origen") == F.lit(estacion_origen)))
-    return top_k(filtered, [F.col("id").asc()], limit)
+    condition = (F.col("tipo_usuario") == F.lit(tipo_usuario)) & (F.col("estacion_origen") == F.lit(estacion_origen))
+    return analyst.drill_to_detail(fact, condition, [F.col("id").asc()], limit)
 
 
 CLEAN_TRIPS_SQL = """

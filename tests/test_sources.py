@@ -128,3 +128,13 @@ def test_mirror_writes_both_roots_and_replaces(spark, tmp_path):
         copy = write_mirrored(spark.range(7), roots, "processed", "numeros")
     assert copy.count() == 7
     assert spark.read.parquet(f"{roots[0]}/processed/numeros").count() == 7
+
+
+def test_bound_parameters_are_matched_literally(spark):
+    from mobilake.plans.analyst import run_sql
+
+    # A made-up value that looks like SQL, to show it is never pasted into the text.
+    trips = spark.createDataFrame([("Anual",), ("x' OR '1'='1",)], "tipo_usuario string")
+    text = "SELECT count(*) AS n FROM {t} WHERE tipo_usuario = :tipo"
+    assert run_sql(spark, text, {"tipo": "x' OR '1'='1"}, t=trips).first()["n"] == 1
+    assert run_sql(spark, text, {"tipo": "Ocasional"}, t=trips).first()["n"] == 0
