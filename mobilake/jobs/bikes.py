@@ -90,7 +90,8 @@ def time_dimension_per_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drill_to_trip_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cross-filter on occasional riders leaving dock 7: at most 5,000 detail rows."""
-    return plan.drill_to_detail(plan.trip_fact(processed_trips(spark, source_dir)), "Ocasional", 7, 5000)
+    trips = plan.clean_trips(raw(spark, source_dir, "bicimad_usos"), copy_key=None)
+    return plan.drill_to_detail(plan.trip_fact(trips), "Ocasional", 7, 5000)
 
 
 TEMPLATED_ROUTES_SQL = """
@@ -103,7 +104,7 @@ GROUP BY estacion_origen, estacion_destino
 
 def templated_route_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Routes of occasional riders in December 2024, via parameterised SQL."""
-    trips = plan.trip_fact(processed_trips(spark, source_dir))
+    trips = plan.trip_fact(plan.clean_trips(raw(spark, source_dir, "bicimad_usos"), copy_key=None))
     params = {"rider_type": "Ocasional", "first_day": dt.date(2024, 12, 1), "last_day": dt.date(2024, 12, 31)}
     return run_sql(spark, TEMPLATED_ROUTES_SQL, params, trips=trips)
 

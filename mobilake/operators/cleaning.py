@@ -43,8 +43,20 @@ def _fixed_width(t) -> bool:
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null, or a NaN in a floating column, in any (listed) column."""
-    return df.dropna(how="any", subset=list(subset) if subset else None)
+    """Drop rows with a null, or a NaN in a floating column, in any (listed) column.
+
+    Written as one IS NOT NULL per column, so the checks reach the Parquet
+    scan as pushed filters.
+    """
+    cols = list(subset) if subset else df.columns
+    types = dict(df.dtypes)
+    cond = None
+    for c in cols:
+        ok = F.col(c).isNotNull()
+        if types[c] in ("double", "float"):
+            ok = ok & ~F.isnan(F.col(c))
+        cond = ok if cond is None else cond & ok
+    return df if cond is None else df.where(cond)
 
 
 def clean(df: DataFrame, copy_key: Sequence[str] | None = None) -> DataFrame:

@@ -25,14 +25,19 @@ TRIP_FACT_COLUMNS = [
 RIDER_TYPES = ["Anual", "Ocasional"]
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
+def clean_trips(raw: DataFrame, copy_key=TRIP_COPY_KEY) -> DataFrame:
     """Processed trips: copies collapsed, incomplete rows dropped, both
     timestamps replaced by the start date and zero-padded start and end times.
 
     The end date is discarded, so an overnight trip ends "before" it starts;
     the stated duration is kept, never recomputed.
+
+    ``copy_key=None`` collapses copies on every column instead of the trip
+    id.  Every column is then a grouping key, so a selective filter placed on
+    the result (a drill-down, an analyst query) is pushed below the
+    deduplication shuffle.
     """
-    c = clean(raw, TRIP_COPY_KEY)
+    c = clean(raw, copy_key)
     return c.select(
         "id", "usuario_id", "tipo_usuario", "estacion_origen", "estacion_destino", "duracion_segundos",
         "distancia_km", "calorias_estimadas", "co2_evitado_gramos",
@@ -91,9 +96,10 @@ def rider_type_profile(trips: DataFrame) -> DataFrame:
     """Per rider type: means of emissions, distance, duration and calories, the
     trip count, and the most frequent origin and destination (chosen independently).
 
-    Trips are first folded into one row per (type, origin, destination)
-    holding counts and sums; the three answers are read off that small table,
-    which Spark computes once and reuses.
+    One linear chain, no joins: trips fold into one row per (type, origin,
+    destination) with counts and sums; each folded row is unpivoted into an
+    origin row, a destination row and a totals row; one aggregation per
+    (type, kind, dock) and a last one per type read off the three answers.
     """
     folded = trips.groupBy("tipo_usuario", "estacion_origen", "estacion_destino").agg(
         F.count(F.lit(1)).alias("n"),
@@ -102,24 +108,41 @@ def rider_type_profile(trips: DataFrame) -> DataFrame:
         F.sum("duracion_segundos").alias("dur"),
         F.sum("calorias_estimadas").alias("cal"),
     )
-    means = folded.groupBy("tipo_usuario").agg(
-        (F.sum("co2") / F.sum("n")).alias("media_co2_evitado"),
-        (F.sum("km") / F.sum("n")).alias("media_km_recorridos"),
-        (F.sum("dur") / F.sum("n")).alias("duracion_media_segundos"),
-        (F.sum("cal") / F.sum("n")).alias("media_calorias_estimadas"),
-        F.sum("n").alias("cantidad_viajes"),
-    )
-    origin = (
-        folded.groupBy("tipo_usuario", "estacion_origen").agg(F.sum("n").alias("n"))
-        .groupBy("tipo_usuario").agg(top_value_by_count("n", "estacion_origen").alias("estacion_origen_mas_popular"))
-    )
-    dest = (
-        folded.groupBy("tipo_usuario", "estacion_destino").agg(F.sum("n").alias("n"))
-        .groupBy("tipo_usuario").agg(top_value_by_count("n", "estacion_destino").alias("estacion_destino_mas_popular"))
+    zero_l, zero_d = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+
+    def part(kind: str, dock, with_sums: bool):
+        sums = [F.col(c) if with_sums else (zero_d if c == "km" else zero_l) for c in ("co2", "km", "dur", "cal")]
+        return F.struct(F.lit(kind).alias("kind"), dock.alias("dock"), F.col("n").alias("n"),
+                        *[v.alias(c) for v, c in zip(sums, ("co2", "km", "dur", "cal"))])
+
+    parts = folded.select(
+        "tipo_usuario",
+        F.explode(F.array(
+            part("o", F.col("estacion_origen"), False),
+            part("d", F.col("estacion_destino"), False),
+            part("t", zero_l, True),
+        )).alias("p"),
+    ).select("tipo_usuario", "p.*")
+    per_dock = parts.groupBy("tipo_usuario", "kind", "dock").agg(
+        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in ("co2", "km", "dur", "cal")]
     )
-    return means.join(origin, "tipo_usuario").join(dest, "tipo_usuario").select(
-        "tipo_usuario", "media_co2_evitado", "media_km_recorridos", "estacion_origen_mas_popular",
-        "estacion_destino_mas_popular", "duracion_media_segundos", "media_calorias_estimadas", "cantidad_viajes",
+    is_total = F.col("kind") == "t"
+
+    def total(c: str):
+        return F.sum(F.when(is_total, F.col(c)))
+
+    def favourite(kind: str):
+        pick = F.when(F.col("kind") == kind, F.struct((-F.col("n")).alias("neg_count"), F.col("dock").alias("value")))
+        return F.min(pick).getField("value")
+
+    return per_dock.groupBy("tipo_usuario").agg(
+        (total("co2") / total("n")).alias("media_co2_evitado"),
+        (total("km") / total("n")).alias("media_km_recorridos"),
+        favourite("o").alias("estacion_origen_mas_popular"),
+        favourite("d").alias("estacion_destino_mas_popular"),
+        (total("dur") / total("n")).alias("duracion_media_segundos"),
+        (total("cal") / total("n")).alias("media_calorias_estimadas"),
+        total("n").alias("cantidad_viajes"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mobilake.operators.aggregates import correlate
 from mobilake.operators.cleaning import project_rename
+from mobilake.operators.joins import broadcast_if_small
 from mobilake.operators.ranking import sort_desc
 
 
@@ -63,25 +64,36 @@ def density_transport_fact(districts: DataFrame, stations: DataFrame, key_from:
     every row keeps it; ``"station"`` takes it from the station side, so
     districts without stations lose it and the columns carry the names
     ``id_distrito`` and ``nombre_distrito``.
+
+    Stations are heavily skewed towards a few districts, so they are never
+    shuffled by district: matched pairs come from an inner join against the
+    district table, broadcast when its checked size allows, and districts
+    without stations from an anti join against the distinct district ids of
+    the stations.
     """
     if key_from not in ("district", "station"):
         raise ValueError("key_from must be 'district' or 'station'")
+    d = districts.select(F.col("id").alias("d_id"), F.col("nombre").alias("d_nombre"), "densidad_poblacion")
     st = stations.select(
         F.col("id").alias("estacion_id"), F.col("linea_id"), F.col("distrito_id").alias("st_distrito_id")
+    ).where(F.col("st_distrito_id").isNotNull())
+    matched = st.join(broadcast_if_small(d), st["st_distrito_id"] == d["d_id"], "inner")
+    with_stations = st.select(F.col("st_distrito_id").alias("d_id")).distinct()
+    unmatched = d.join(with_stations, "d_id", "left_anti").select(
+        "d_id", "d_nombre", "densidad_poblacion",
+        F.lit(None).cast("bigint").alias("estacion_id"), F.lit(None).cast("bigint").alias("linea_id"),
+        F.lit(None).cast("bigint").alias("st_distrito_id"),
     )
-    joined = districts.join(st, districts["id"] == st["st_distrito_id"], "left")
-    if key_from == "district":
-        return joined.select(
-            districts["id"].cast("bigint").alias("distrito_id"),
-            districts["nombre"].alias("distrito_nombre"),
-            districts["densidad_poblacion"],
-            F.col("estacion_id").cast("bigint").alias("estacion_id"),
-            F.col("linea_id").cast("bigint").alias("linea_id"),
-        )
-    return joined.select(
-        F.col("st_distrito_id").cast("bigint").alias("id_distrito"),
-        districts["nombre"].alias("nombre_distrito"),
-        districts["densidad_poblacion"],
+    rows = matched.select(
+        "d_id", "d_nombre", "densidad_poblacion", "estacion_id", "linea_id", "st_distrito_id"
+    ).unionByName(unmatched)
+    key, id_name, name_name = (
+        ("d_id", "distrito_id", "distrito_nombre") if key_from == "district" else ("st_distrito_id", "id_distrito", "nombre_distrito")
+    )
+    return rows.select(
+        F.col(key).cast("bigint").alias(id_name),
+        F.col("d_nombre").alias(name_name),
+        "densidad_poblacion",
         F.col("estacion_id").cast("bigint").alias("estacion_id"),
         F.col("linea_id").cast("bigint").alias("linea_id"),
     )
