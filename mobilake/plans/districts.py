@@ -149,16 +149,23 @@ def district_infrastructure_summary(
 
 
 def building_energy_by_type_month(consumption: DataFrame, buildings: DataFrame) -> DataFrame:
-    """Monthly energy, cost and emissions per building type; readings of unknown buildings ignored."""
-    types = buildings.select(F.col("id").alias("edificio_id"), "tipo")
-    joined = consumption.join(types, "edificio_id", "inner")
+    """Monthly energy, cost and emissions per building type; readings of unknown buildings ignored.
+
+    Readings are first summed per (building, month), so the join sees one
+    row per building and month whatever the number of readings, and the
+    number of reporting buildings is a plain count of those rows.
+    """
+    measures = {
+        "kwh": "consumo_electrico_kwh", "gas_m3": "consumo_gas_m3", "agua_m3": "consumo_agua_m3",
+        "co2_kg": "emisiones_co2_kg", "coste_euros": "coste_total_euros",
+    }
+    per_building = consumption.where(F.col("edificio_id").isNotNull()).groupBy("edificio_id", "fecha").agg(
+        *[F.sum(src).alias(name) for name, src in measures.items()]
+    )
+    types = buildings.select(F.col("id").alias("edificio_id"), "tipo").where(F.col("edificio_id").isNotNull()).dropDuplicates(["edificio_id", "tipo"])
+    joined = per_building.join(types, "edificio_id", "inner")
     return joined.groupBy("tipo", "fecha").agg(
-        F.count_distinct("edificio_id").alias("edificios"),
-        F.sum("consumo_electrico_kwh").alias("kwh"),
-        F.sum("consumo_gas_m3").alias("gas_m3"),
-        F.sum("consumo_agua_m3").alias("agua_m3"),
-        F.sum("emisiones_co2_kg").alias("co2_kg"),
-        F.sum("coste_total_euros").alias("coste_euros"),
+        F.count_distinct("edificio_id").alias("edificios"), *[F.sum(name).alias(name) for name in measures]
     )
 
 
