@@ -60,6 +60,11 @@ def dock_flow_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.dock_flow_balance(trip_events(spark, source_dir))
 
 
+def dock_hourly_rebalancing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean daily net flow per dock and hour of day, to plan bike rebalancing runs."""
+    return plan.dock_hourly_rebalancing(trip_events(spark, source_dir))
+
+
 def hourly_trip_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.hourly_trip_demand(trip_events(spark, source_dir))
 

@@ -55,6 +55,11 @@ def car_park_hourly_occupancy_profile(spark: SparkSession, source_dir: str) -> D
     return plan.hourly_occupancy_profile(processed_occupancy(spark, source_dir))
 
 
+def car_park_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean occupancy per car park, weekday and hour: the weekly pattern behind the daily swing."""
+    return plan.weekday_occupancy_profile(processed_occupancy(spark, source_dir))
+
+
 def occupancy_swing_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.occupancy_swing_ranking(plan.occupancy_fact(processed_occupancy(spark, source_dir)))
 

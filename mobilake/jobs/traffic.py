@@ -39,3 +39,8 @@ def weekday_hourly_traffic_profile(spark: SparkSession, source_dir: str) -> Data
 
 def congestion_label_counts_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.label_counts_by_hour(processed_traffic(spark, source_dir))
+
+
+def sensor_reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours without a reading inside each sensor's reporting span, to rate feed completeness."""
+    return plan.sensor_reporting_gaps(processed_traffic(spark, source_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mobilake.functions import date_of, hour_of, time_of_day
 from mobilake.operators.aggregates import pair_counts, top_value_by_count
 from mobilake.plans import analyst
+from mobilake.session import shared_dir
 from mobilake.operators.cleaning import clean
 from mobilake.operators.ranking import top_k, top_per_group
 
@@ -171,6 +172,53 @@ def dock_flow_balance(trips: DataFrame) -> DataFrame:
     )
 
 
+def dock_hourly_rebalancing(trip_events: DataFrame) -> DataFrame:
+    """Per dock and hour of day: departures, arrivals and the mean daily net flow.
+
+    A trip leaves its origin in the hour it starts and reaches its destination
+    in the hour it ends.  The net flow (arrivals minus departures) is averaged
+    over every day the feed covers, a day counting when any trip starts or
+    ends on it, so quiet days pull the mean towards zero.  A positive value
+    means bikes pile up at that dock in that hour and must be taken away.
+
+    Each trip becomes a departure row and an arrival row in one narrow pass.
+    One aggregation over two grouping sets, (dock, hour) and (date), yields
+    both the flows and the days the feed covers; it is partial before its
+    shuffle, so even a dock with a large share of all trips sends one row per
+    task and hour.  Its result (docks x 24 plus one row per day) is small and
+    is checkpointed, so the trips are read and deduplicated once although two
+    branches use it.
+    """
+    shared_dir(trip_events.sparkSession)
+    start, end = F.col("fecha_hora_inicio"), F.col("fecha_hora_fin")
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    moves = trip_events.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("estacion_origen").alias("estacion"), hour_of(start).alias("hora"),
+                         date_of(start).alias("fecha"), one.alias("salida"), zero.alias("llegada")),
+                F.struct(F.col("estacion_destino").alias("estacion"), hour_of(end).alias("hora"),
+                         date_of(end).alias("fecha"), zero.alias("salida"), one.alias("llegada")),
+            )
+        ).alias("m")
+    ).select("m.*")
+    totals = (
+        moves.groupingSets([["estacion", "hora"], ["fecha"]], "estacion", "hora", "fecha")
+        .agg(
+            F.sum("salida").alias("salidas"),
+            F.sum("llegada").alias("llegadas"),
+            F.grouping("fecha").alias("sin_fecha"),
+        )
+        .checkpoint()
+    )
+    days = totals.where(F.col("sin_fecha") == 0).select(F.count(F.lit(1))).scalar()
+    return (
+        totals.where(F.col("sin_fecha") == 1)
+        .select("estacion", "hora", "salidas", "llegadas", days.alias("dias"))
+        .withColumn("flujo_neto_medio", (F.col("llegadas") - F.col("salidas")) / F.col("dias"))
+    )
+
+
 def hourly_trip_demand(trip_events: DataFrame) -> DataFrame:
     """Per start date and hour: trips, distinct riders and kilometres.
 
@@ -316,3 +364,14 @@ WHERE tipo_usuario = 'Ocasional' AND fecha BETWEEN DATE '2024-12-01' AND DATE '2
 WRITE_PARTITIONED_DATASET_SQL = f"""
 SELECT * FROM ({PROCESSED_TRIPS_SQL}) p WHERE fecha BETWEEN DATE '2024-12-30' AND DATE '2025-01-05'
 """
+
+DOCK_HOURLY_REBALANCING_SQL = f"""
+WITH t AS ({CLEAN_TRIPS_SQL}),
+m AS (SELECT estacion_origen AS estacion, CAST(hour(fecha_hora_inicio) AS INTEGER) AS hora, 1 AS salida, 0 AS llegada FROM t
+      UNION ALL
+      SELECT estacion_destino, CAST(hour(fecha_hora_fin) AS INTEGER), 0, 1 FROM t),
+d AS (SELECT count(*) AS dias FROM (SELECT CAST(fecha_hora_inicio AS DATE) FROM t UNION SELECT CAST(fecha_hora_fin AS DATE) FROM t))
+SELECT estacion, hora, CAST(sum(salida) AS BIGINT) AS salidas, CAST(sum(llegada) AS BIGINT) AS llegadas, d.dias,
+       (sum(llegada) - sum(salida)) / d.dias AS flujo_neto_medio
+FROM m CROSS JOIN d GROUP BY estacion, hora, d.dias
+"""

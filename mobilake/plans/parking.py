@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobilake.functions import iso_week, iso_week_year
+from mobilake.functions import iso_week, iso_week_year, weekday_name
 from mobilake.operators.aggregates import correlate, daily_stats
 from mobilake.operators.cleaning import clean, project_rename
 from mobilake.operators.joins import join_dimension
@@ -112,6 +112,22 @@ def hourly_occupancy_profile(occupancy: DataFrame) -> DataFrame:
     )
 
 
+def weekday_occupancy_profile(occupancy: DataFrame) -> DataFrame:
+    """Mean occupancy and number of readings per car park, weekday and hour of day.
+
+    The weekly pattern behind the daily swing: weekdays are numbered 1
+    (Monday) to 7 (Sunday) and named in English.  One aggregation, partial
+    before its shuffle.
+    """
+    iso_day = (F.dayofweek("fecha") + F.lit(5)) % F.lit(7) + F.lit(1)
+    return occupancy.groupBy(
+        "aparcamiento_id", iso_day.cast("int").alias("dia_semana_num"), weekday_name("fecha").alias("dia_semana"), "hora"
+    ).agg(
+        F.avg("porcentaje_ocupacion").alias("ocupacion_media"),
+        F.count(F.lit(1)).alias("lecturas"),
+    )
+
+
 def occupancy_swing_ranking(fact: DataFrame) -> DataFrame:
     """The whole fact by daily, then weekly swing, descending with nulls first, then id."""
     return sort_desc(fact, ["variacion_diaria", "variacion_semanal"], ["id_aparcamiento"])
@@ -234,3 +250,9 @@ SWING_LOCATION_CORRELATION_AS_WRITTEN_SQL = SWING_LOCATION_CORRELATION_SQL.repla
     "JOIN ({CLEAN_CAR_PARKS_SQL}) d ON f.id_aparcamiento = d.aparcamiento_id".format(CLEAN_CAR_PARKS_SQL=CLEAN_CAR_PARKS_SQL),
     "CROSS JOIN ({CLEAN_CAR_PARKS_SQL}) d".format(CLEAN_CAR_PARKS_SQL=CLEAN_CAR_PARKS_SQL),
 )
+
+CAR_PARK_WEEKDAY_PROFILE_SQL = f"""
+SELECT aparcamiento_id, CAST(isodow(fecha) AS INTEGER) AS dia_semana_num, dayname(fecha) AS dia_semana, hora,
+       avg(porcentaje_ocupacion) AS ocupacion_media, count(*) AS lecturas
+FROM ({CLEAN_OCCUPANCY_SQL}) c GROUP BY ALL
+"""

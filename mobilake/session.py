@@ -13,14 +13,18 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide shared folder named by ``spark.checkpoint.dir``.
 
     Lake zones, warehouse tables and lineage checkpoints all go under it, so
-    every executor sees them.  Only when the session names no folder (a local
-    test session) is one created, and it is then registered as the checkpoint
-    folder too.
+    every executor sees them.  Only a local session that names no folder (a
+    test or single-machine run) gets one created for it, which is then
+    registered as the checkpoint folder too; a cluster session without the
+    setting is refused, because a folder on the driver's disk is invisible
+    to the executors and lost with the machine.
     """
     folder = spark.conf.get(_SHARED_DIR_KEY, None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_SHARED_DIR_KEY} to a folder on shared storage that every executor can reach")
         folder = tempfile.mkdtemp(prefix="mobilake-")
         spark.conf.set(_SHARED_DIR_KEY, folder)
     if not spark.sparkContext.getCheckpointDir():
