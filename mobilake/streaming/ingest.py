@@ -26,8 +26,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def read_arrivals(spark: SparkSession, input_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream of rows from Parquet files landing in ``input_dir``, a few files per micro-batch."""
+def read_arrivals(spark: SparkSession, input_dir: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+    """Stream of rows from Parquet files landing in ``input_dir``, at most ``files_per_batch`` files per micro-batch.
+
+    The bound keeps a backlog (after downtime) from turning into one huge
+    micro-batch while still letting each batch span many files.
+    """
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(input_dir)
 
 
@@ -39,7 +43,7 @@ def _append_query(df: DataFrame, output: str, checkpoint: str, name: str, availa
 
 def trip_ingest(
     spark: SparkSession, input_dir: str, schema: StructType, output: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = 1000, available_now: bool = True,
 ) -> StreamingQuery:
     """Append cleaned trips (start date and zero-padded times split out) to ``output``."""
     use_rocksdb_state(spark)
@@ -49,7 +53,7 @@ def trip_ingest(
 
 def traffic_ingest(
     spark: SparkSession, input_dir: str, schema: StructType, output: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = 1000, available_now: bool = True,
 ) -> StreamingQuery:
     """Append cleaned readings (``fecha_hora`` split into date and hour) to ``output``."""
     use_rocksdb_state(spark)

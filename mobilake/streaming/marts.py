@@ -32,7 +32,7 @@ def _overwrite_each_batch(state: DataFrame, finish, output: str, checkpoint: str
 
 def hourly_traffic_profile(
     spark: SparkSession, input_dir: str, schema: StructType, output: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = 1000, available_now: bool = True,
 ) -> StreamingQuery:
     """Hourly traffic profile (modal label, class sums, dominant class) rewritten after each batch."""
     use_rocksdb_state(spark)
@@ -45,7 +45,7 @@ def hourly_traffic_profile(
 
 def route_count_stream(
     spark: SparkSession, input_dir: str, schema: StructType, output: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = 1000, available_now: bool = True,
 ) -> StreamingQuery:
     """Running trip counts per directed dock pair, rewritten after each batch."""
     use_rocksdb_state(spark)
@@ -55,7 +55,7 @@ def route_count_stream(
 
 def occupancy_fact_stream(
     spark: SparkSession, input_dir: str, schema: StructType, output: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = 1000, available_now: bool = True,
 ) -> StreamingQuery:
     """Mean daily and weekly occupancy swing per car park; a late reading reopens its day and week."""
     use_rocksdb_state(spark)
@@ -67,7 +67,7 @@ def occupancy_fact_stream(
 
 def sensor_hour_windows(
     spark: SparkSession, input_dir: str, schema: StructType, output: str, checkpoint: str,
-    lateness: str = "2 hours", files_per_batch: int = 1, available_now: bool = True,
+    lateness: str = "2 hours", files_per_batch: int = 1000, available_now: bool = True,
 ) -> StreamingQuery:
     """Per sensor, one-hour event-time windows of vehicle counts.
 

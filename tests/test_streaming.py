@@ -47,10 +47,10 @@ def test_trip_ingest_survives_restart_and_late_repeats(spark, tmp_path):
     schema = struct_of(TRIPS_RAW_DDL)
     _arrive(arrivals, "a", first, TRIP_ARROW, 0)
     _arrive(arrivals, "b", second, TRIP_ARROW, 1)
-    ingest.trip_ingest(spark, arrivals, schema, out, ckpt).awaitTermination()
+    ingest.trip_ingest(spark, arrivals, schema, out, ckpt, files_per_batch=1).awaitTermination()
     _arrive(arrivals, "c", late, TRIP_ARROW, 2)
-    ingest.trip_ingest(spark, arrivals, schema, out, ckpt).awaitTermination()
-    ingest.trip_ingest(spark, arrivals, schema, out, ckpt).awaitTermination()
+    ingest.trip_ingest(spark, arrivals, schema, out, ckpt, files_per_batch=1).awaitTermination()
+    ingest.trip_ingest(spark, arrivals, schema, out, ckpt, files_per_batch=1).awaitTermination()
     got = spark.read.parquet(out)
     want = bikes.clean_trips(spark.createDataFrame(first + second + late, schema))
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
@@ -66,7 +66,7 @@ def test_route_counts_stream_matches_batch(spark, tmp_path):
     schema = struct_of(TRIPS_RAW_DDL)
     for i, b in enumerate(batches):
         _arrive(arrivals, f"p{i}", b, TRIP_ARROW, i)
-        marts.route_count_stream(spark, arrivals, schema, out, ckpt).awaitTermination()
+        marts.route_count_stream(spark, arrivals, schema, out, ckpt, files_per_batch=1).awaitTermination()
     got = sorted(map(tuple, spark.read.parquet(out).collect()))
     assert got == [(7, 7, 1), (7, 8, 2), (8, 7, 1)]
 
@@ -85,11 +85,11 @@ def test_hourly_profile_stream_counts_late_rows_and_repeats_once(spark, tmp_path
     r3 = (3, T0 - dt.timedelta(days=200), 10, 1, 1, 5, 1, 40, "Moderada")
     schema = struct_of(TRAFFIC_RAW_DDL)
     _arrive(arrivals, "a", [r1, r2], TRAFFIC_ARROW, 0)
-    marts.hourly_traffic_profile(spark, arrivals, schema, out, ckpt).awaitTermination()
+    marts.hourly_traffic_profile(spark, arrivals, schema, out, ckpt, files_per_batch=1).awaitTermination()
     first = spark.read.parquet(out).first()
     assert first["nivel_congestion"] == "Moderada"
     _arrive(arrivals, "b", [r1, r1, r3], TRAFFIC_ARROW, 1)
-    marts.hourly_traffic_profile(spark, arrivals, schema, out, ckpt).awaitTermination()
+    marts.hourly_traffic_profile(spark, arrivals, schema, out, ckpt, files_per_batch=1).awaitTermination()
     got = [tuple(r) for r in spark.read.parquet(out).collect()]
     want = [tuple(r) for r in traffic.hourly_profile(traffic.clean_traffic(spark.createDataFrame([r1, r2, r3], schema))).collect()]
     assert got == want == [(8, "Moderada", 7, 7, 7, 3, "coches")]
@@ -108,9 +108,9 @@ def test_occupancy_fact_stream_reopens_days(spark, tmp_path):
     b = [(1, day + dt.timedelta(days=1), 9, 1, 1, 90.0), (1, day, 10, 1, 1, 50.0)]
     schema = struct_of(OCCUPANCY_RAW_DDL)
     _arrive(arrivals, "a", a, OCC_ARROW, 0)
-    marts.occupancy_fact_stream(spark, arrivals, schema, out, ckpt).awaitTermination()
+    marts.occupancy_fact_stream(spark, arrivals, schema, out, ckpt, files_per_batch=1).awaitTermination()
     _arrive(arrivals, "b", b, OCC_ARROW, 1)
-    marts.occupancy_fact_stream(spark, arrivals, schema, out, ckpt).awaitTermination()
+    marts.occupancy_fact_stream(spark, arrivals, schema, out, ckpt, files_per_batch=1).awaitTermination()
     assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(1, 20.0, 80.0)]
 
 
@@ -122,7 +122,7 @@ def test_sensor_windows_drop_readings_behind_the_watermark(spark, tmp_path):
     too_late = [(1, T0 + dt.timedelta(minutes=40), 99, 99, 0, 0, 0, 40, "Baja"), (1, T0 + dt.timedelta(hours=9), 1, 1, 0, 0, 0, 40, "Baja")]
     for i, rows in enumerate([on_time, later, too_late]):
         _arrive(arrivals, f"p{i}", rows, TRAFFIC_ARROW, i)
-        marts.sensor_hour_windows(spark, arrivals, schema, out, ckpt, lateness="1 hour").awaitTermination()
+        marts.sensor_hour_windows(spark, arrivals, schema, out, ckpt, files_per_batch=1, lateness="1 hour").awaitTermination()
     got = {r["ventana_inicio"]: (r["lecturas"], r["total_vehiculos"]) for r in spark.read.parquet(out).collect()}
     assert got[T0] == (2, 20)
     assert got[T0 + dt.timedelta(hours=5)] == (1, 10)
