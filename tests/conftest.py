@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 
 import duckdb
 import pytest
@@ -49,26 +48,46 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
-    return v
+def _split(row: tuple) -> tuple[tuple, tuple]:
+    """(non-float values, float values) of a row; NaN and None stay with the exact part."""
+    exact, approx = [], []
+    for v in row:
+        if isinstance(v, float) and not math.isnan(v):
+            exact.append("<float>")
+            approx.append(v)
+        else:
+            exact.append("nan" if isinstance(v, float) else v)
+    return tuple(exact), tuple(approx)
 
 
-def rows_of(rows) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in rows]
+def _close(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b))
 
 
 def assert_same_rows(df, con, sql: str, ordered: bool = False) -> None:
-    """The DataFrame equals the SQL result as a multiset (or a sequence), columns and names included."""
+    """The DataFrame equals the SQL result as a multiset (or a sequence), columns and names included.
+
+    Non-float values must be equal; floats may differ by summation order
+    (relative or absolute difference up to 1e-9), since parallel sums add in
+    an order that depends on partitioning.
+    """
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     assert df.columns == names
-    expected = rows_of(res.fetchall())
-    got = rows_of(df.collect())
+    expected = [_split(tuple(r)) for r in res.fetchall()]
+    got = [_split(tuple(r)) for r in df.collect()]
+    assert len(got) == len(expected)
     if ordered:
-        assert got == expected
-    else:
-        assert Counter(got) == Counter(expected)
+        for g, e in zip(got, expected):
+            assert g[0] == e[0] and _close(g[1], e[1]), (g, e)
+        return
+    groups: dict[tuple, list] = {}
+    for exact, approx in expected:
+        groups.setdefault(exact, []).append(approx)
+    for exact, approx in got:
+        candidates = groups.get(exact)
+        assert candidates, f"row not expected: {exact} {approx}"
+        match = next((i for i, c in enumerate(candidates) if _close(approx, c)), None)
+        assert match is not None, f"no expected row close to {exact} {approx}; candidates {candidates[:3]}"
+        candidates.pop(match)
+    assert all(not c for c in groups.values())
