@@ -31,6 +31,16 @@ def check_trip_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.trip_duration_mismatches(raw(spark, source_dir, "bicimad_usos"))
 
 
+def check_occupancy_percentages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occupancy readings whose percentage contradicts their space counts by more than one point."""
+    return plan.occupancy_percentage_mismatches(raw(spark, source_dir, "parkings_rotacion"))
+
+
+def check_traffic_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traffic readings whose total differs from the sum of the four vehicle classes."""
+    return plan.traffic_total_mismatches(raw(spark, source_dir, "trafico_horario"))
+
+
 def check_municipal_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.municipal_constraints({t: raw(spark, source_dir, t) for t in MUNICIPAL_TABLES})
 

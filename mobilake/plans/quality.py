@@ -71,6 +71,49 @@ def trip_duration_mismatches(trips_raw: DataFrame) -> DataFrame:
     )
 
 
+def occupancy_percentage_mismatches(occupancy_raw: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """Readings whose percentage lies more than ``tolerance`` points from their space counts.
+
+    The counts give 100 x occupied / (occupied + free).  The published
+    percentage is rounded, so differences of a tenth of a point are normal and
+    only those above ``tolerance`` are reported.  Readings missing a value, or
+    with no spaces at all, cannot be checked and are skipped; repeated rows
+    give one output row.  Reporting never changes the data: the percentage
+    stays the measure the marts use.  A narrow filter; only the (few)
+    violations reach the shuffle that collapses copies.
+    """
+    occ, free, pct = F.col("plazas_ocupadas"), F.col("plazas_libres"), F.col("porcentaje_ocupacion")
+    computed = occ.cast("double") * F.lit(100.0) / (occ + free).cast("double")
+    checkable = occ.isNotNull() & free.isNotNull() & pct.isNotNull() & ~F.isnan(pct) & ((occ + free) > 0)
+    return (
+        occupancy_raw.where(checkable)
+        .select("aparcamiento_id", "fecha", "hora", "plazas_ocupadas", "plazas_libres", "porcentaje_ocupacion",
+                computed.alias("porcentaje_calculado"))
+        .where(F.abs(F.col("porcentaje_ocupacion") - F.col("porcentaje_calculado")) > F.lit(float(tolerance)))
+        .distinct()
+    )
+
+
+def traffic_total_mismatches(traffic_raw: DataFrame) -> DataFrame:
+    """Readings whose total vehicle count differs from the sum of the four vehicle classes.
+
+    ``diferencia`` is the total minus the sum (positive when the sensor counts
+    vehicles it cannot classify).  Readings missing the total or a class are
+    skipped; rows equal in every reported column give one output row.
+    """
+    classes = F.col("coches") + F.col("motos") + F.col("camiones") + F.col("buses")
+    checkable = F.col("total_vehiculos").isNotNull()
+    for c in ("coches", "motos", "camiones", "buses"):
+        checkable = checkable & F.col(c).isNotNull()
+    return (
+        traffic_raw.where(checkable)
+        .select("sensor_id", "fecha_hora", "total_vehiculos", "coches", "motos", "camiones", "buses",
+                (F.col("total_vehiculos") - classes).alias("diferencia"))
+        .where(F.col("diferencia") != 0)
+        .distinct()
+    )
+
+
 def municipal_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every violation of the municipal database's declared constraints.
 
@@ -154,6 +197,24 @@ SELECT DISTINCT id, duracion_segundos, segundos_reloj FROM (
 WHERE duracion_segundos <> segundos_reloj
 """
 
+CHECK_OCCUPANCY_PERCENTAGES_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT aparcamiento_id, fecha, hora, plazas_ocupadas, plazas_libres, porcentaje_ocupacion,
+         CAST(plazas_ocupadas AS DOUBLE) * CAST(100 AS DOUBLE) / CAST(plazas_ocupadas + plazas_libres AS DOUBLE) AS porcentaje_calculado
+  FROM parkings_rotacion
+  WHERE plazas_ocupadas IS NOT NULL AND plazas_libres IS NOT NULL AND porcentaje_ocupacion IS NOT NULL
+    AND NOT isnan(porcentaje_ocupacion) AND plazas_ocupadas + plazas_libres > 0)
+WHERE abs(porcentaje_ocupacion - porcentaje_calculado) > CAST(1 AS DOUBLE)
+"""
+
+CHECK_TRAFFIC_TOTALS_SQL = """
+SELECT DISTINCT sensor_id, fecha_hora, total_vehiculos, coches, motos, camiones, buses,
+       total_vehiculos - (coches + motos + camiones + buses) AS diferencia
+FROM trafico_horario
+WHERE total_vehiculos IS NOT NULL AND coches IS NOT NULL AND motos IS NOT NULL AND camiones IS NOT NULL
+  AND buses IS NOT NULL AND total_vehiculos <> coches + motos + camiones + buses
+"""
+
 AUDIT_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS tabla, count(*) AS filas FROM {t}"
     for t in [
