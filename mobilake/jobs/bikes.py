@@ -65,6 +65,11 @@ def dock_hourly_rebalancing(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.dock_hourly_rebalancing(trip_events(spark, source_dir))
 
 
+def rider_monthly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly retention of first-ride cohorts: how many riders come back n months later."""
+    return plan.rider_monthly_retention(trip_events(spark, source_dir))
+
+
 def hourly_trip_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.hourly_trip_demand(trip_events(spark, source_dir))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobilake.functions import date_of, hour_of, time_of_day
@@ -219,6 +219,35 @@ def dock_hourly_rebalancing(trip_events: DataFrame) -> DataFrame:
     )
 
 
+def rider_monthly_retention(trip_events: DataFrame) -> DataFrame:
+    """Share of each first-ride cohort still riding n months later.
+
+    A rider's cohort is the calendar month of their first cleaned trip; a
+    rider is active in a month with at least one trip starting in it.  One
+    row per cohort and month offset with any active rider: cohorte (first
+    day of the month), meses_desde, usuarios_activos, usuarios_cohorte (the
+    riders whose first month it is) and retencion (active / cohort).
+
+    Each rider's months are folded into a set, merged inside every map task
+    before the shuffle, so a rider with thousands of trips costs a set of at
+    most one entry per calendar month; the sets are unfolded into (cohort,
+    offset) pairs and counted with partial aggregation.  The cohort size is
+    read off offset 0 by a window over the small result (one row per cohort
+    and offset).
+    """
+    month = F.trunc(F.col("fecha_hora_inicio").cast("date"), "month")
+    per_rider = trip_events.groupBy("usuario_id").agg(F.collect_set(month).alias("meses"))
+    pairs = per_rider.select(F.array_min("meses").alias("cohorte"), F.explode("meses").alias("mes"))
+    offset = (F.year("mes") * 12 + F.month("mes")) - (F.year("cohorte") * 12 + F.month("cohorte"))
+    counts = pairs.groupBy("cohorte", offset.cast("int").alias("meses_desde")).agg(
+        F.count(F.lit(1)).alias("usuarios_activos")
+    )
+    size = F.max(F.when(F.col("meses_desde") == 0, F.col("usuarios_activos"))).over(Window.partitionBy("cohorte"))
+    return counts.withColumn("usuarios_cohorte", size).withColumn(
+        "retencion", F.col("usuarios_activos") / F.col("usuarios_cohorte")
+    )
+
+
 def hourly_trip_demand(trip_events: DataFrame) -> DataFrame:
     """Per start date and hour: trips, distinct riders and kilometres.
 
@@ -375,3 +404,15 @@ SELECT estacion, hora, CAST(sum(salida) AS BIGINT) AS salidas, CAST(sum(llegada)
        (sum(llegada) - sum(salida)) / d.dias AS flujo_neto_medio
 FROM m CROSS JOIN d GROUP BY estacion, hora, d.dias
 """
+
+RIDER_MONTHLY_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT usuario_id, date_trunc('month', fecha_hora_inicio)::DATE AS mes FROM ({CLEAN_TRIPS_SQL}) c),
+f AS (SELECT usuario_id, min(mes) AS cohorte FROM m GROUP BY ALL),
+a AS (SELECT f.cohorte, CAST((year(m.mes) * 12 + month(m.mes)) - (year(f.cohorte) * 12 + month(f.cohorte)) AS INTEGER) AS meses_desde,
+             count(*) AS usuarios_activos
+      FROM m JOIN f USING (usuario_id) GROUP BY ALL)
+SELECT cohorte, meses_desde, usuarios_activos,
+       max(CASE WHEN meses_desde = 0 THEN usuarios_activos END) OVER (PARTITION BY cohorte) AS usuarios_cohorte,
+       usuarios_activos / max(CASE WHEN meses_desde = 0 THEN usuarios_activos END) OVER (PARTITION BY cohorte) AS retencion
+FROM a
+"""
