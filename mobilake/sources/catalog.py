@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mobilake.operators.cleaning import conform_schema
+from mobilake.sources.lake import cluster_by_partition
 
 
 @dataclass
@@ -113,8 +114,9 @@ def merge_by_key(batch: DataFrame, qualified: str, key: str, partition_column: s
     writes to and those holding a row the batch replaces.  Their new contents
     are staged with ``checkpoint()`` (the table cannot be overwritten while
     the same plan reads it), then swapped in with a dynamic partition
-    overwrite.  Applying the same batch again rewrites the same partitions
-    with the same rows.
+    overwrite.  The staged rows are clustered by partition first, so each
+    rewritten partition gets few files.  Applying the same batch again
+    rewrites the same partitions with the same rows.
     """
     spark = batch.sparkSession
     table = spark.table(qualified)
@@ -124,7 +126,7 @@ def merge_by_key(batch: DataFrame, qualified: str, key: str, partition_column: s
     replaced_parts = table.join(keys, key, "left_semi").select(partition_column)
     touched = batch.select(partition_column).union(replaced_parts).distinct()
     kept = table.join(touched, partition_column, "left_semi").join(keys, key, "left_anti")
-    staged = kept.unionByName(batch).select(*target_cols).checkpoint()
+    staged = cluster_by_partition(kept.unionByName(batch).select(*target_cols), [partition_column]).checkpoint()
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

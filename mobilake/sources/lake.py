@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ZONES = ("raw", "processed", "access", "governance")
 
@@ -41,9 +42,26 @@ def refuse_self_overwrite(df: DataFrame, target: str) -> None:
             raise ValueError(f"refusing to overwrite {target!r}: the plan reads from it")
 
 
+def cluster_by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows range-partitioned on the partition columns, then on a hash of the whole row.
+
+    Used before a partitioned write: each task holds a contiguous run of
+    partition values, so the output gets about one file per task plus one
+    per partition value, not one per task and value; and a partition value
+    holding a large share of the rows is split across several tasks by the
+    hash instead of landing in one.
+    """
+    return df.repartitionByRange(*[F.col(c) for c in partition_by], F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier version."""
+    """Write ``df`` as Parquet at ``path``, replacing an earlier version.
+
+    A partitioned write clusters the rows first (``cluster_by_partition``).
+    """
     refuse_self_overwrite(df, path)
+    if partition_by:
+        df = cluster_by_partition(df, partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
