@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 import uuid
 
 import pytest
@@ -138,3 +139,25 @@ def test_bound_parameters_are_matched_literally(spark):
     text = "SELECT count(*) AS n FROM {t} WHERE tipo_usuario = :tipo"
     assert run_sql(spark, text, {"tipo": "x' OR '1'='1"}, t=trips).first()["n"] == 1
     assert run_sql(spark, text, {"tipo": "Ocasional"}, t=trips).first()["n"] == 0
+
+
+def test_partitioned_write_clusters_values_and_splits_a_hot_one(spark, tmp_path):
+    # one day holds most rows; the others a few each, and one row repeats exactly
+    hot, cold = dt.date(2024, 6, 1), [dt.date(2024, 6, d) for d in range(2, 12)]
+    rows = [(i, hot, float(i)) for i in range(4000)] + [(10_000 + i, d, 1.0) for i, d in enumerate(cold * 3)]
+    rows.append(rows[-1])
+    df = spark.createDataFrame(rows, "id long, fecha date, v double").repartition(8)
+    # Adaptive execution would merge these few kilobytes into one task; at real sizes it only merges
+    # up to its advisory partition size, so the split is checked with merging off.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        path = write_dataset(df, str(tmp_path / "by_day"), ["fecha"])
+    finally:
+        spark.conf.set(key, previous)
+    back = spark.read.parquet(path).select("id", "fecha", "v")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    files = {d: [f for f in os.listdir(tmp_path / "by_day" / f"fecha={d}") if f.endswith(".parquet")] for d in [hot, *cold]}
+    assert all(len(files[d]) <= 2 for d in cold)
+    assert len(files[hot]) > 1
