@@ -18,9 +18,10 @@ recomputes at most those steps.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -80,6 +81,7 @@ def pagerank(
     # a chain of steps runs as one job whose only shuffle per step is the
     # aggregation by destination.
     loop_conf = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.enabled": "false"}
+    run = uuid.uuid4().hex[:12]
     with _session_conf(spark, loop_conf):
         transitions = staged.repartition(parts, "src").checkpoint()
         x = transitions.where("is_self").select(F.col("src").alias("node"), F.lit(base).alias("x")).checkpoint()
@@ -96,12 +98,16 @@ def pagerank(
                 x = step.select("node", "x")
                 continue
             # Materialise the chain once (cached, so the checkpoint write does
-            # not recompute it), cut the lineage and check convergence.
-            cached = step.cache()
+            # not recompute it) and cut the lineage; the convergence figures
+            # are observed by that same job, not by a separate aggregation.
+            progress = Observation(f"pagerank_{run}_step_{i}")
+            cached = step.observe(
+                progress, F.max(F.abs(F.col("x") - F.col("prev"))).alias("delta"), F.sum("x").alias("total")
+            ).cache()
             stored = cached.checkpoint()
             cached.unpersist()
             # A step of delta in x moves rank x/sum(x) by about delta/sum(x).
-            delta, total = stored.agg(F.max(F.abs(F.col("x") - F.col("prev"))), F.sum("x")).first()
+            delta, total = progress.get["delta"], progress.get["total"]
             x = stored.select("node", "x")
             if delta is not None and delta <= tol * total:
                 break
