@@ -70,8 +70,12 @@ def pagerank(
     out_weight = e.groupBy("src").agg(F.sum("w").alias("out_w"))
     moves = e.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"), F.lit(False).alias("is_self"))
     stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("is_self"))
-    staged = moves.unionByName(stays).checkpoint()
-    sizes = staged.agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_self").alias("n")).first()
+    run = uuid.uuid4().hex[:12]
+    shape = Observation(f"pagerank_{run}_shape")
+    staged = moves.unionByName(stays).observe(
+        shape, F.count(F.lit(1)).alias("rows"), F.count_if("is_self").alias("n")
+    ).checkpoint()
+    sizes = shape.get
     n = sizes["n"]
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
@@ -81,7 +85,6 @@ def pagerank(
     # a chain of steps runs as one job whose only shuffle per step is the
     # aggregation by destination.
     loop_conf = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.enabled": "false"}
-    run = uuid.uuid4().hex[:12]
     with _session_conf(spark, loop_conf):
         transitions = staged.repartition(parts, "src").checkpoint()
         x = transitions.where("is_self").select(F.col("src").alias("node"), F.lit(base).alias("x")).checkpoint()
@@ -111,5 +114,5 @@ def pagerank(
             x = stored.select("node", "x")
             if delta is not None and delta <= tol * total:
                 break
-        ranks = x.select("node", (F.col("x") / F.lit(total)).alias("rank")).checkpoint()
-    return ranks
+    # x always projects a checkpointed step, so the ranks need no checkpoint of their own.
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
