@@ -159,3 +159,31 @@ def test_usage_clusters_cover_every_car_park(spark, data_root):
     out = learning.car_park_usage_clusters(occ, k=3)
     assert out.count() == occ.select("aparcamiento_id").distinct().count()
     assert out.where((F.col("grupo") < 0) | (F.col("grupo") > 2) | ~F.col("hora_pico").between(0, 23)).count() == 0
+
+
+def test_dock_hourly_rebalancing_equals_brute_force_on_small_rows(spark):
+    t = dt.datetime
+    cols = ("id long, usuario_id long, tipo_usuario string, estacion_origen long, estacion_destino long, "
+            "fecha_hora_inicio timestamp_ntz, fecha_hora_fin timestamp_ntz, duracion_segundos long, "
+            "distancia_km double, calorias_estimadas long, co2_evitado_gramos long")
+    rows = [
+        (1, 10, "Anual", 1, 2, t(2024, 3, 1, 8, 5), t(2024, 3, 1, 8, 40), 2100, 3.0, 90, 400),
+        (1, 10, "Anual", 1, 2, t(2024, 3, 1, 8, 5), t(2024, 3, 1, 8, 40), 2100, 3.0, 90, 400),   # exact copy
+        (2, 11, "Ocasional", 2, 2, t(2024, 3, 1, 8, 10), t(2024, 3, 1, 9, 0), 3000, 0.0, 10, 0),  # back to its dock
+        (3, 12, "Anual", 2, 1, t(2024, 3, 1, 23, 50), t(2024, 3, 2, 0, 20), 1800, 4.0, 100, 500),  # overnight
+        (4, 13, "Anual", 3, 1, t(2024, 3, 4, 7, 0), t(2024, 3, 4, 7, 30), 1800, 2.0, 60, 200),
+    ]
+    df = spark.createDataFrame(rows, cols)
+    got = {(r["estacion"], r["hora"]): (r["salidas"], r["llegadas"], r["dias"], r["flujo_neto_medio"])
+           for r in bikes.dock_hourly_rebalancing(bikes.clean_trip_events(df)).collect()}
+    trips = {r[0]: r for r in rows}.values()
+    days = {r[5].date() for r in trips} | {r[6].date() for r in trips}
+    want: dict = {}
+    for r in trips:
+        out_key, in_key = (r[3], r[5].hour), (r[4], r[6].hour)
+        want.setdefault(out_key, [0, 0])[0] += 1
+        want.setdefault(in_key, [0, 0])[1] += 1
+    assert set(got) == set(want)
+    for key, (out, arr) in want.items():
+        assert got[key][:3] == (out, arr, len(days))
+        assert got[key][3] == pytest.approx((arr - out) / len(days))
