@@ -37,7 +37,7 @@ class ChunkTable:
     repeated work is lost.
     """
 
-    def __init__(self, compute: Callable[[list], list[bytes]], limit: int = 500_000):
+    def __init__(self, compute: Callable[[list], list[bytes]], limit: int = 1_000_000):
         self._compute, self._limit, self._known = compute, limit, {}
 
     def join(self, documents: list[list]) -> list[bytes]:
@@ -50,3 +50,45 @@ class ChunkTable:
         self._known.update(zip(new, self._compute(new)))
         get = self._known.__getitem__
         return [b"".join(map(get, chunks)) for chunks in documents]
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Regroup batches sorted by ``key`` so that no run of one key is torn; also the bounds of the runs."""
+    held: list[pa.RecordBatch] = []
+
+    def cut(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        keys = table.column(key).to_numpy()
+        return table, np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if held and (last or keys[0] != held[-1].column(key)[0].as_py()):
+            yield cut(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        elif last:
+            yield cut(pa.Table.from_batches([batch.slice(0, last)]))
+        held.append(batch.slice(last))
+    if held:
+        yield cut(pa.Table.from_batches(held))
+
+
+def grow_groups(n: int, linked: Callable[[np.ndarray, np.ndarray], np.ndarray], block: int = 256) -> np.ndarray:
+    """Split 0..n-1 into groups joined by links; returns for each the first member of its group.
+
+    ``linked(some, others)`` tells as a matrix which pairs are linked.  A group grows
+    from its members outwards and only meets items that no group has yet, so one
+    dense group costs about n comparisons, not n squared.
+    """
+    root = np.full(n, -1)
+    free = np.arange(n)
+    while len(free):
+        root[free[0]] = free[0]
+        seed, edge, free = free[0], free[:1], free[1:]
+        while len(edge) and len(free):
+            hit = linked(edge[:block], free).any(axis=0)
+            root[free[hit]] = seed
+            edge, free = np.concatenate([edge[block:], free[hit]]), free[~hit]
+    return root

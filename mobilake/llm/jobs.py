@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobilake.llm import packing, pieces
+from mobilake.llm import lines, packing, pieces, resampling, simhash, vectors
 from mobilake.llm.batches import tokenizer_file
 from mobilake.sources.lake import source_table
 
@@ -31,3 +31,24 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     cut = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
     cut = cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_best_fit(cut)
+
+
+def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its SimHash over 3-word shingles and the smallest document within 3 bits, step by step."""
+    found = simhash.near_duplicate_groups(source_table(spark, source_dir, "documents"), words_per_shingle=3, max_bits=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per embedding: how many of equal label are nearly parallel to it, and the row that stands for its group."""
+    return vectors.near_duplicate_vectors(source_table(spark, source_dir, "embeddings"), cosine=0.98)
+
+
+def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the later copies of line runs of 50 words or more."""
+    return lines.drop_repeated_runs(source_table(spark, source_dir, "documents"), min_words=50)
+
+
+def quality_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how much it reads like text labelled good, and whether it is drawn."""
+    return resampling.resample_by_quality(source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "labels"))

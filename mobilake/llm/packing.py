@@ -5,26 +5,49 @@ from __future__ import annotations
 import bisect
 import functools
 import os
+import re
 import unicodedata
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from mobilake.llm.batches import ChunkTable, slices
 from mobilake.session import shared_dir
 
 
+# lower-case Latin letters, then punctuation: the tokenizer splits such words exactly between the two
+_PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
+
 @functools.lru_cache(maxsize=2)
 def _word_table(tokenizer_path: str) -> ChunkTable:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(tokenizer_path)
+    letters_only = Tokenizer.from_file(tokenizer_path)
+    letters_only.normalizer = normalizers.Sequence([])
+    letters_only.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def encode_plain(words: list[str]) -> dict[str, bytes]:
+        """Runs of lower-case letters need neither normalizing nor splitting, the larger part of the time."""
+        found = letters_only.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        cuts = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))).tolist()
+        return dict(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+
+    def encode_any(words: list[str]) -> dict[str, bytes]:
+        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return {w: np.array(x.ids, "<u4").tobytes() for w, x in zip(words, found)}
 
     def encode(words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        texts = [w.decode() for w in words]
+        parts = [m.groups() if (m := _PLAIN_WORD.fullmatch(t)) else (t, None) for t in texts]
+        plain = encode_plain(list({a for a, b in parts if b is not None}))
+        rest = encode_any(list({b for _, b in parts if b} | {a for a, b in parts if b is None}))
+        rest[""] = b""
+        return [rest[a] if b is None else plain[a] + rest[b] for a, b in parts]
 
     return ChunkTable(encode)
 
@@ -134,7 +157,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 4096, length_col: str = "le
     row is shuffled once.  Lengths must lie between 1 and ``capacity``.
     """
     shared_dir(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset")
+    # range sorting reads its input twice, so the tokenizing before it is stored first
+    pieces = pieces.drop("sequence_id", "offset").checkpoint()
     keys = [F.col(length_col).desc(), *(F.col(c) for c in order_by)]
     ranged = (
         pieces.repartitionByRange(*keys).sortWithinPartitions(*keys)
