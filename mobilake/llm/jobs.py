@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobilake.llm import lines, packing, pieces, resampling, simhash, vectors
+from mobilake.llm import lines, packing, personal, pieces, resampling, simhash, vectors
 from mobilake.llm.batches import tokenizer_file
 from mobilake.sources.lake import source_table
 
@@ -52,3 +52,19 @@ def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_selection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: how much it reads like text labelled good, and whether it is drawn."""
     return resampling.resample_by_quality(source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: counts of personal data by kind, and where it stands."""
+    found = personal.find_personal_data(source_table(spark, source_dir, "documents"))
+    kinds = F.array(*map(F.lit, personal.KINDS))
+    sure = F.filter("spans", lambda s: s["rule"])
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["place"]), s["start"], s["end"])), ",")
+
+    def number(place):
+        return F.size(F.filter(sure, lambda s: s["place"] == place)).cast("long")
+
+    counts = [number(k).alias(f"n_{kind}") for k, kind in enumerate(personal.KINDS)]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(written(sure), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
