@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobilake.llm import lines, packing, personal, pieces, resampling, simhash, vectors
+from mobilake.llm import lines, neighbours, packing, pages, personal, pieces, resampling, simhash, vectors
 from mobilake.llm.batches import tokenizer_file
 from mobilake.sources.lake import source_table
 
@@ -68,3 +68,14 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
     counts = [number(k).alias(f"n_{kind}") for k, kind in enumerate(personal.KINDS)]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(written(sure), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per web page: the main text and its length."""
+    return pages.extract_main_text(source_table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    rows = source_table(spark, source_dir, "embeddings")
+    return neighbours.nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, k=20)
