@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobilake.llm import lines, neighbours, packing, pages, personal, pieces, resampling, simhash, vectors
+from mobilake.llm import lines, neighbours, packing, pages, personal, pieces, resampling, scoring, simhash, vectors
 from mobilake.llm.batches import tokenizer_file
 from mobilake.sources.lake import source_table
 
@@ -79,3 +79,8 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product."""
     rows = source_table(spark, source_dir, "embeddings")
     return neighbours.nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, k=20)
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: log10 probability under word counts alone and under the attention model mixed with them."""
+    return scoring.score_documents(source_table(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
