@@ -119,7 +119,7 @@ class Scorer:
         inputs, targets = inputs.reshape(-1, HALF), targets.reshape(-1, HALF)
         chance, start = np.zeros(inputs.shape, np.float32), np.zeros(inputs.shape, np.float32)
         used = np.setdiff1d(np.arange(top[-1]), top[:-1])
-        for part in np.array_split(used, max(1, len(used) // 512)):
+        for part in np.array_split(used, max(1, len(used) // 32)):
             both = np.concatenate([inputs[part - 1], inputs[part]], axis=1)
             a = self.query[inputs[part]] @ self.key[both].transpose(0, 2, 1)
             a += self.near

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pyspark.sql import DataFrame
+
+from mobilake.session import work_root
+
 SLICE_BYTES = 4 << 20
 
 
@@ -17,6 +22,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows read back from a new compressed table in the shared folder, which outlives lost executors."""
+    path = f"{work_root(df.sparkSession, 'llm')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each part holds about ``limit`` bytes of ``column``; one longer value stays whole."""
     for batch in batches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import pickle
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobilake.llm import attention
-from mobilake.llm.batches import ChunkTable
+from mobilake.llm.batches import ChunkTable, stored
 from mobilake.session import shared_dir
 
 END, END_PIECE = b"", 2
@@ -122,7 +123,7 @@ def _fit(windows: DataFrame, vocabulary: attention.Vocabulary, rounds: int) -> t
 
 def score_documents(
     docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
-    block_bytes: int = 8 << 20, rounds: int = 2, share: float = 0.7,
+    block_bytes: int = 16 << 20, rounds: int = 2, share: float = 0.7,
 ) -> DataFrame:
     """Log10 probability of every whole text under a model of the other texts.
 
@@ -145,7 +146,8 @@ def score_documents(
         F.coalesce(F.crc32(F.col(id_col).cast("string")) % 7 == 2, F.lit(False)).alias("held_out"),
         F.pmod(place, F.lit(size // block_bytes + 1)).alias("block"), (F.pmod(F.xxhash64(place), F.lit(1 << 30)) / float(1 << 30)).alias("place"),
     )
-    seen = blocks.groupBy("block").applyInArrow(_read_block(model_file), "block long, word binary, n long, window binary").checkpoint()
+    seen = blocks.groupBy("block").applyInArrow(_read_block(model_file), "block long, word binary, n long, window binary")
+    seen = stored(seen, "seen_words")
     words = seen.where(F.col("word").isNotNull()).select("block", "word", "n")
     counts = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -171,7 +173,7 @@ def score_documents(
         for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // (1 << 20))) + 1):
             lists = [split_words(texts[i]) for i in part]
             ends = np.cumsum([len(x) for x in lists])
-            at = np.fromiter((index[w] for x in lists for w in x), np.int64, ends[-1])
+            at = np.fromiter(map(index.__getitem__, itertools.chain.from_iterable(lists)), np.int64, ends[-1])
             own = length[at]
             heads = np.cumsum(own) - own
             ids = flat[np.arange(own.sum()) - np.repeat(heads - first[at], own)]
