@@ -22,7 +22,7 @@ class Vocabulary:
     starts: np.ndarray  # class -> 1 if its pieces begin a word
 
     @classmethod
-    def build(cls, counts: np.ndarray, begins: np.ndarray, single: int = 96, shared: int = 8) -> Vocabulary:
+    def build(cls, counts: np.ndarray, begins: np.ndarray, single: int = 48, shared: int = 8) -> Vocabulary:
         order = np.argsort(-counts, kind="stable")
         slot = np.full(len(counts), SLOTS - 1)
         slot[order[: SLOTS - 1]] = np.arange(min(SLOTS - 1, len(order)))
@@ -54,7 +54,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=-1, keepdims=True)
 
 
-def train(weights: dict, after: np.ndarray, inputs: np.ndarray, targets: np.ndarray, batch: int = 128, rate: float = 0.01, seed: int = 0) -> dict:
+def train(weights: dict, after: np.ndarray, inputs: np.ndarray, targets: np.ndarray, batch: int = 16, rate: float = 0.01, seed: int = 0) -> dict:
     """One pass of Adam over windows of ``2 * HALF`` inputs and their next classes.
 
     ``after`` holds the log odds of each class after each input; attention learns what the context adds.

@@ -23,6 +23,8 @@ SIDE = frozenset("nav aside footer form button select textarea script style temp
 SIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|cookies?|consent|notice|newsletter"
     r"|subscribe|popup|modal|share|social|related|comments?|replies|disqus)(?:$|[\s_-])", re.I)
+# a tag that the end of the page cuts off
+_CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*$")
 MARKED = frozenset(["article", "main"])
 
 
@@ -33,7 +35,7 @@ class _Tokens(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tokens, self.texts, self._open, self._block = [], [], [], 0
         self._marked, self._aside = 0, 0
-        self.feed(html)
+        self.feed(_CUT_TAG.sub("", html))
         self.close()
 
     def handle_starttag(self, tag, attrs):

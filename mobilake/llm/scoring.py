@@ -123,12 +123,13 @@ def _fit(windows: DataFrame, vocabulary: attention.Vocabulary, rounds: int) -> t
 
 def score_documents(
     docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
-    block_bytes: int = 16 << 20, rounds: int = 2, share: float = 0.7,
+    block_bytes: int = 16 << 20, rounds: int = 2, share: float = 0.4,
 ) -> DataFrame:
     """Log10 probability of every whole text under a model of the other texts.
 
     Texts whose id, as text, has a CRC-32 with remainder 2 modulo 7 are held out; all others teach.  A word's probability is ``share`` of the attention model's
-    plus the rest of its corpus frequency.  The attention model reads pieces of ``model_file`` (SentencePiece) in half-overlapping
+    plus the rest of its add-one corpus frequency, where any
+    word never seen in training counts as the one unknown word, in the base score and in the mixture alike.  The attention model reads pieces of ``model_file`` (SentencePiece) in half-overlapping
     windows and scores each once.  Word and piece counts cover every training text, and
     each such text gives one window to train the attention weights.
 
@@ -183,8 +184,7 @@ def score_documents(
             follows = np.append(start[heads[1:]], 0)
             follows[ends - 1] = 0
             attended = (np.add.reduceat(chance, heads) - start[heads] + follows) / np.log(10)
-            counted = np.where(n[at] > 0, base[at], -np.inf)
-            mixed = np.logaddexp((attended + np.log10(share)) * np.log(10), (counted + np.log10(1 - share)) * np.log(10)) / np.log(10)
+            mixed = np.logaddexp((attended + np.log10(share)) * np.log(10), (base[at] + np.log10(1 - share)) * np.log(10)) / np.log(10)
             sums = lambda x: np.add.reduceat(x, begin)
             out.append((ends - begin, sums((n[at] > 0).astype(np.int64)), sums(base[at]), sums(mixed)))
         tokens, known_tokens, base_score, mixed_score = (np.concatenate(x) for x in zip(*out)) if out else ([], [], [], [])
