@@ -17,6 +17,29 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Microseconds on the clock between two naive timestamps.
+
+    The difference is taken as an interval, since functions that count units first move both
+    times into the session zone, where some do not exist.
+    """
+    return ((_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("bigint")
+
+
+def as_utc(ts: ColumnOrName) -> Column:
+    """A naive timestamp as the instant that UTC clocks show so, whatever the session zone."""
+    return F.timestamp_micros(micros_between(_epoch(), ts))
+
+
+def from_utc(instant: ColumnOrName) -> Column:
+    """What a UTC clock shows at an instant, as a naive timestamp; undoes ``as_utc``."""
+    return _epoch() + F.unix_micros(_col(instant)) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def parse_timestamp(c: ColumnOrName, formats: Sequence[str] | None = None) -> Column:
     """Text to a naive timestamp; text that does not parse fails the query.
 
@@ -29,7 +52,7 @@ def parse_timestamp(c: ColumnOrName, formats: Sequence[str] | None = None) -> Co
         return c.cast("timestamp_ntz")
     if len(formats) == 1:
         return F.to_timestamp_ntz(c, F.lit(formats[0]))
-    tried = F.coalesce(*[F.try_to_timestamp(c, F.lit(f)).cast("timestamp_ntz") for f in formats])
+    tried = F.coalesce(*[from_utc(F.try_to_timestamp(F.concat(c, F.lit(" UTC")), F.lit(f + " VV"))) for f in formats])
     return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
         F.coalesce(tried, F.to_timestamp_ntz(c, F.lit(formats[0])))
     )
@@ -48,7 +71,7 @@ def hour_of(ts: ColumnOrName) -> Column:
 def format_date(ts: ColumnOrName) -> Column:
     """``yyyy-MM-dd`` text of the date."""
     d = _col(ts).cast("date")
-    return F.format_string("%04d-%02d-%02d", F.year(d), F.month(d), F.dayofmonth(d))
+    return F.when(d.isNotNull(), F.format_string("%04d-%02d-%02d", F.year(d), F.month(d), F.dayofmonth(d)))
 
 
 def time_of_day(ts: ColumnOrName) -> Column:

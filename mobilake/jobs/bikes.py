@@ -139,3 +139,14 @@ def mirror_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Processed trips on the primary root plus a recovery copy on a second root."""
     base = work_root(spark, "bikes_mirror")
     return write_mirrored(processed_trips(spark, source_dir), [f"{base}/primary", f"{base}/recovery"], "processed", "bicimad_usos")
+
+
+def trip_speed_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips that are faster than 40 km/h or take no time, by the feed or by the on-board unit."""
+    return plan.trip_speed_anomalies(raw(spark, source_dir, "bicimad_usos"), raw(spark, source_dir, "bicimad_gps"))
+
+
+def drill_through_rider_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All trips of riders whom the rider dimension lists as occasional."""
+    trips = processed_trips(spark, source_dir)
+    return plan.drill_through_rider_dimension(plan.trip_fact(trips), plan.user_dimension(trips), "Ocasional")

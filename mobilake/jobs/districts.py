@@ -51,3 +51,8 @@ def district_infrastructure_summary(spark: SparkSession, source_dir: str) -> Dat
 
 def building_energy_by_type_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.building_energy_by_type_month(raw(spark, source_dir, "consumo_energetico"), raw(spark, source_dir, "edificios_publicos"))
+
+
+def transit_lines_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which transit lines serve which districts, with the number of stops."""
+    return plan.transit_lines_by_district(*(raw(spark, source_dir, t) for t in ("lineas_transporte", "estaciones_transporte", "distritos")))

@@ -44,3 +44,8 @@ def congestion_label_counts_by_hour(spark: SparkSession, source_dir: str) -> Dat
 def sensor_reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours without a reading inside each sensor's reporting span, to rate feed completeness."""
     return plan.sensor_reporting_gaps(processed_traffic(spark, source_dir))
+
+
+def congestion_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbroken spells of very high congestion at each sensor."""
+    return plan.congestion_episodes(raw(spark, source_dir, "trafico_horario"))

@@ -87,7 +87,7 @@ def pagerank(
     loop_conf = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.enabled": "false"}
     with _session_conf(spark, loop_conf):
         transitions = staged.repartition(parts, "src").checkpoint()
-        x = transitions.where("is_self").select(F.col("src").alias("node"), F.lit(base).alias("x")).checkpoint()
+        x = transitions.where("is_self").select(F.col("src").alias("node"), F.lit(1.0 / n).alias("x")).checkpoint()
         for i in range(1, max_iter + 1):
             step = (
                 x.join(transitions, x["node"] == transitions["src"])
@@ -105,7 +105,7 @@ def pagerank(
             # are observed by that same job, not by a separate aggregation.
             progress = Observation(f"pagerank_{run}_step_{i}")
             cached = step.observe(
-                progress, F.max(F.abs(F.col("x") - F.col("prev"))).alias("delta"), F.sum("x").alias("total")
+                progress, F.max(F.abs(F.col("x") - F.col("prev"))).alias("delta"), F.sum("x").alias("total"), F.sum("prev").alias("before")
             ).cache()
             stored = cached.checkpoint()
             cached.unpersist()
@@ -114,5 +114,12 @@ def pagerank(
             x = stored.select("node", "x")
             if delta is not None and delta <= tol * total:
                 break
+            # The exact solution satisfies (1-d) S + d D = 1-d, with S its sum and D the part of nodes without
+            # out-edges, which the last step's sums give; scaling to that removes the slowest error.
+            dangling = progress.get["before"] - (total - (1.0 - damping)) / damping
+            scale = (1.0 - damping) / ((1.0 - damping) * progress.get["before"] + damping * max(0.0, dangling))
+            x = x.withColumn("x", F.col("x") * F.lit(scale))
+        else:
+            raise RuntimeError(f"ranks still moved by more than {tol} after {max_iter} steps")
     # x always projects a checkpointed step, so the ranks need no checkpoint of their own.
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_children(parent: DataFrame, child: DataFrame, parent_key: str, child_key: str) -> DataFrame:
-    """One-to-many left join on differently named keys; parents without children survive."""
-    return parent.join(child, parent[parent_key] == child[child_key], "left")
-
-
 def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Inner join of a fact to a dimension on its key; unmatched rows on either side drop out.
 
@@ -23,12 +18,3 @@ def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str)
 def semi_filter(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose key appears in the (filtered) dimension."""
     return fact.join(dim.select(key).where(F.col(key).isNotNull()), key, "left_semi")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count, checked at run time, is at most ``max_rows``.
-
-    Above the bound the DataFrame is returned unchanged and Spark picks the
-    join strategy from its statistics (adaptive execution included).
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

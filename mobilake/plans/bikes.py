@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobilake.operators.joins import semi_filter
 from mobilake.functions import date_of, hour_of, time_of_day
 from mobilake.operators.aggregates import pair_counts, top_value_by_count
 from mobilake.plans import analyst
@@ -416,3 +417,38 @@ SELECT cohorte, meses_desde, usuarios_activos,
        usuarios_activos / max(CASE WHEN meses_desde = 0 THEN usuarios_activos END) OVER (PARTITION BY cohorte) AS retencion
 FROM a
 """
+
+
+def trip_speed_anomalies(trips_raw: DataFrame, tracks_raw: DataFrame, max_kmh: float = 40.0) -> DataFrame:
+    """Trips whose distance over duration is above ``max_kmh`` or negative, or whose duration is zero or less.
+
+    The trip feed and the on-board units are checked each on its own, as read;
+    exact repeats count once.  Trips without a duration or distance are never reported.
+    """
+    def faults(df: DataFrame, name: str, key: str) -> DataFrame:
+        known = F.col("duracion_segundos").isNotNull() & F.col("distancia_km").isNotNull() & ~F.isnan("distancia_km")
+        speed = F.when(F.col("duracion_segundos") > 0, F.col("distancia_km") * 3600 / F.col("duracion_segundos"))
+        return df.where(known).select(
+            F.lit(name).alias("tabla"), F.col(key).alias("id"), "duracion_segundos", "distancia_km", speed.alias("velocidad_kmh")
+        ).where((F.col("duracion_segundos") <= 0) | (F.col("velocidad_kmh") > max_kmh) | (F.col("velocidad_kmh") < 0)).distinct()
+
+    return faults(trips_raw, "bicimad_usos", "id").unionByName(faults(tracks_raw, "bicimad_gps", "viaje_id"))
+
+
+def drill_through_rider_dimension(fact: DataFrame, riders: DataFrame, rider_type: str) -> DataFrame:
+    """Every trip of the riders whom the dimension lists with ``rider_type``, whatever type the trip itself carries."""
+    return semi_filter(fact, riders.where(F.col("tipo_usuario") == rider_type), "usuario_id").select(fact.columns)
+
+
+TRIP_SPEED_ANOMALIES_SQL = " UNION ALL ".join(
+    f"""SELECT DISTINCT '{table}' AS tabla, {key} AS id, duracion_segundos, distancia_km,
+       CASE WHEN duracion_segundos > 0 THEN distancia_km * 3600 / duracion_segundos END AS velocidad_kmh
+FROM {table}
+WHERE NOT isnan(distancia_km) AND (duracion_segundos <= 0 OR distancia_km * 3600 / duracion_segundos NOT BETWEEN 0 AND 40)"""
+    for table, key in [("bicimad_usos", "id"), ("bicimad_gps", "viaje_id")]
+)
+
+DRILL_THROUGH_RIDER_DIMENSION_SQL = f"""
+SELECT * FROM ({TRIP_FACT_SQL}) f
+WHERE usuario_id IN (SELECT usuario_id FROM ({USER_DIMENSION_SQL}) u WHERE tipo_usuario = 'Ocasional')
+"""

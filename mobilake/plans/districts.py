@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from mobilake.operators.aggregates import correlate
 from mobilake.operators.cleaning import project_rename
-from mobilake.operators.joins import broadcast_if_small
 from mobilake.operators.ranking import sort_desc
 
 
@@ -65,10 +64,9 @@ def density_transport_fact(districts: DataFrame, stations: DataFrame, key_from:
     districts without stations lose it and the columns carry the names
     ``id_distrito`` and ``nombre_distrito``.
 
-    Stations are heavily skewed towards a few districts, so they are never
-    shuffled by district: matched pairs come from an inner join against the
-    district table, broadcast when its checked size allows, and districts
-    without stations from an anti join against the distinct district ids of
+    Stations are heavily skewed towards a few districts.  Matched pairs come from an
+    inner join, which Spark can broadcast or split at run time, unlike an outer one,
+    and districts without stations from an anti join against the distinct district ids of
     the stations.
     """
     if key_from not in ("district", "station"):
@@ -77,7 +75,7 @@ def density_transport_fact(districts: DataFrame, stations: DataFrame, key_from:
     st = stations.select(
         F.col("id").alias("estacion_id"), F.col("linea_id"), F.col("distrito_id").alias("st_distrito_id")
     ).where(F.col("st_distrito_id").isNotNull())
-    matched = st.join(broadcast_if_small(d), st["st_distrito_id"] == d["d_id"], "inner")
+    matched = st.join(d, st["st_distrito_id"] == d["d_id"], "inner")
     with_stations = st.select(F.col("st_distrito_id").alias("d_id")).distinct()
     unmatched = d.join(with_stations, "d_id", "left_anti").select(
         "d_id", "d_nombre", "densidad_poblacion",
@@ -222,3 +220,22 @@ SELECT e.tipo, c.fecha, count(DISTINCT c.edificio_id) AS edificios, sum(c.consum
 FROM consumo_energetico c JOIN edificios_publicos e ON e.id = c.edificio_id
 GROUP BY ALL
 """
+
+
+def transit_lines_by_district(lines: DataFrame, stations: DataFrame, districts: DataFrame) -> DataFrame:
+    """Districts that each transit line serves and its number of stops there; a line that serves none has one row."""
+    served = stations.groupBy("linea_id", "distrito_id").agg(F.count(F.lit(1)).alias("estaciones"))
+    served = served.join(districts.select(F.col("id").alias("distrito_id"), F.col("nombre").alias("distrito")), "distrito_id")
+    named = lines.select(F.col("id").alias("linea_id"), F.col("nombre").alias("linea"), "tipo")
+    return named.join(served, "linea_id", "left").select(
+        "linea_id", "linea", "tipo", "distrito_id", "distrito", F.coalesce("estaciones", F.lit(0)).cast("bigint").alias("estaciones")
+    )
+
+
+TRANSIT_LINES_BY_DISTRICT_SQL = """
+SELECT l.id AS linea_id, l.nombre AS linea, l.tipo, s.distrito_id, s.distrito, coalesce(s.estaciones, 0) AS estaciones
+FROM lineas_transporte l LEFT JOIN (
+    SELECT e.linea_id, d.id AS distrito_id, d.nombre AS distrito, count(*) AS estaciones
+    FROM estaciones_transporte e JOIN distritos d ON d.id = e.distrito_id GROUP BY ALL
+) s ON s.linea_id = l.id
+"""

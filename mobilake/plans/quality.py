@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mobilake.functions.time import micros_between
 from mobilake.operators.quality import (
     check_domain,
     check_foreign_key,
@@ -57,10 +58,7 @@ def trip_duration_mismatches(trips_raw: DataFrame) -> DataFrame:
 
     Clock seconds truncate toward zero; repeated rows give one output row.
     """
-    seconds = (
-        F.unix_micros(F.col("fecha_hora_fin").cast("timestamp")) - F.unix_micros(F.col("fecha_hora_inicio").cast("timestamp"))
-    )
-    clock = F.when(seconds >= 0, F.floor(seconds / 1_000_000)).otherwise(F.ceil(seconds / 1_000_000)).cast("bigint")
+    clock = (micros_between("fecha_hora_inicio", "fecha_hora_fin").cast("decimal(20,0)") / 1_000_000).cast("bigint")
     return (
         trips_raw.where(
             F.col("fecha_hora_inicio").isNotNull() & F.col("fecha_hora_fin").isNotNull() & F.col("duracion_segundos").isNotNull()

@@ -121,10 +121,13 @@ def merge_by_key(batch: DataFrame, qualified: str, key: str, partition_column: s
     spark = batch.sparkSession
     table = spark.table(qualified)
     target_cols = table.columns
-    batch = conform_schema(batch, table.schema)
+    # the batch is used several times below, so it is computed once
+    batch = conform_schema(batch, table.schema).checkpoint()
     keys = batch.select(key).distinct()
+    if keys.count() != batch.count():
+        raise ValueError(f"the batch holds a {key} more than once")
     replaced_parts = table.join(keys, key, "left_semi").select(partition_column)
-    touched = batch.select(partition_column).union(replaced_parts).distinct()
+    touched = batch.select(partition_column).union(replaced_parts).distinct().checkpoint()
     kept = table.join(touched, partition_column, "left_semi").join(keys, key, "left_anti")
     staged = cluster_by_partition(kept.unionByName(batch).select(*target_cols), [partition_column]).checkpoint()
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -133,4 +136,8 @@ def merge_by_key(batch: DataFrame, qualified: str, key: str, partition_column: s
         staged.write.insertInto(qualified, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # an overwrite leaves partitions alone that get no rows: those whose last row moved elsewhere
+    emptied = touched.join(staged.select(partition_column).distinct(), partition_column, "left_anti").collect()
+    for (value,) in emptied:
+        spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS PARTITION (`{partition_column}` = '{value}')")
     return spark.table(qualified)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
+FULL_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
 DEFAULT_NULL_TOKENS = ("NA", "null", "NaN", "N/A")
 
 
@@ -21,8 +22,8 @@ def _strict(text: Column, target, column: str) -> Column:
     if isinstance(target, StringType):
         return text
     if isinstance(target, (TimestampNTZType, TimestampType)):
-        converted = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")).cast("timestamp_ntz")
-        converted = F.coalesce(converted, text.try_cast("timestamp_ntz"))
+        # the cast alone would take partial dates; it never goes through the session zone
+        converted = F.when(text.rlike(FULL_TIMESTAMP), text.try_cast("timestamp_ntz"))
     else:
         converted = text.try_cast(target)
     message = F.concat(F.lit(f"cannot parse column {column} from text: "), text)
@@ -39,7 +40,7 @@ def read_csv(
     """Rows of a headed, UTF-8 CSV file (or folder of files) typed to ``schema``.
 
     Empty fields and the listed tokens (exact case) are nulls.  Text values
-    keep their spaces and case.
+    keep their spaces and case.  A line with too few or too many fields fails the job.
     """
     text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
     raw = (
@@ -47,7 +48,8 @@ def read_csv(
         .option("header", True)
         .option("sep", sep)
         .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
+        .option("columnPruning", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)

@@ -25,20 +25,24 @@ def dataset_path(root: str, zone: str, name: str) -> str:
     return f"{root.rstrip('/')}/{zone}/{name}"
 
 
-def _normalise(path: str) -> str:
-    p = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-    return p
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path as its file system spells it in full: scheme, host and unencoded name."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString().rstrip("/")
 
 
 def refuse_self_overwrite(df: DataFrame, target: str) -> None:
     """Fail when ``df`` reads from ``target``: overwriting it would delete the input."""
-    t = _normalise(target)
-    for f in df.inputFiles():
-        nf = _normalise(f)
-        if nf == t or nf.startswith(t + "/"):
+    spark = df.sparkSession
+    own = _qualified(spark, target)
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() != "LogicalRelation" or "HadoopFsRelation" not in leaf.relation().getClass().getSimpleName():
+            continue
+        roots = leaf.relation().location().rootPaths()
+        read = [_qualified(spark, roots.apply(k).toString()) for k in range(roots.size())]
+        if any(r == own or r.startswith(own + "/") or own.startswith(r + "/") for r in read):
             raise ValueError(f"refusing to overwrite {target!r}: the plan reads from it")
 
 
@@ -101,7 +105,7 @@ def write_mirrored(df: DataFrame, roots: Sequence[str], zone: str, name: str) ->
 
 def promote_dataset(spark: SparkSession, src: str, dst: str) -> DataFrame:
     """Copy a dataset to another path (the next zone, a new name); same source and target fail."""
-    if _normalise(src) == _normalise(dst):
+    if _qualified(spark, src) == _qualified(spark, dst):
         raise ValueError(f"refusing to promote {src!r} onto itself")
     df = spark.read.parquet(src)
     write_dataset(df, dst)

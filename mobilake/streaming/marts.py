@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from mobilake.functions.time import as_utc, from_utc
 from mobilake.functions import hour_of
 from mobilake.plans.bikes import TRIP_COPY_KEY, route_counts
 from mobilake.plans.parking import daily_extremes, occupancy_fact_from_daily
@@ -79,7 +80,7 @@ def sensor_hour_windows(
     readings = (
         read_arrivals(spark, input_dir, schema, files_per_batch)
         .dropna(subset=["sensor_id", "fecha_hora"])
-        .withColumn("event_time", F.col("fecha_hora").cast("timestamp"))
+        .withColumn("event_time", as_utc("fecha_hora"))
         .withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark()
     )
@@ -93,8 +94,8 @@ def sensor_hour_windows(
     )
     out = windows.select(
         "sensor_id",
-        F.col("window.start").cast("timestamp_ntz").alias("ventana_inicio"),
-        F.col("window.end").cast("timestamp_ntz").alias("ventana_fin"),
+        from_utc("window.start").alias("ventana_inicio"),
+        from_utc("window.end").alias("ventana_fin"),
         "lecturas", "total_vehiculos", "coches", "motos", "camiones", "buses",
     )
     writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).queryName("sensor_hour_windows")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "trafico_horario", "bicimad_usos", "parkings_rotacion", "aparcamientos_info", "distritos", "lineas_transporte",
+    "trafico_horario", "bicimad_usos", "bicimad_gps", "parkings_rotacion", "aparcamientos_info", "distritos", "lineas_transporte",
     "estaciones_transporte", "edificios_publicos", "zonas_verdes", "consumo_energetico",
 ]
 

@@ -119,18 +119,18 @@ def test_occupancy_forecast_beats_a_flat_guess_on_the_held_out_day(spark, data_r
     assert mae < base
 
 
-def _brute_forecast(rows, history_days):
+def _brute_forecast(rows, half_life):
     by_park = {}
     for park, day, hour, pct in rows:
         by_park.setdefault(park, []).append((day, hour, pct))
     out = {}
     for park, readings in by_park.items():
         last = max(d for d, _, _ in readings)
-        recent = [(d, h, p) for d, h, p in readings if (last - d).days < history_days]
-        overall = sum(p for _, _, p in recent) / len(recent)
+        weighed = [(0.5 ** ((last - d).days / half_life), h, p) for d, h, p in readings]
+        overall = sum(w * p for w, _, p in weighed) / sum(w for w, _, _ in weighed)
         for hour in range(24):
-            at = [p for _, h, p in recent if h == hour]
-            out[(park, last + dt.timedelta(days=1), hour)] = sum(at) / len(at) if at else overall
+            at = [(w, p) for w, h, p in weighed if h == hour]
+            out[(park, last + dt.timedelta(days=1), hour)] = sum(w * p for w, p in at) / sum(w for w, _ in at) if at else overall
     return out
 
 
@@ -139,16 +139,15 @@ def test_occupancy_forecast_equals_brute_force_on_small_rows(spark):
     rows = [
         # a car park with readings at two hours, twice at 08:00 on one day
         (1, day, 8, 40.0), (1, day, 8, 60.0), (1, day + dt.timedelta(days=1), 8, 20.0), (1, day, 17, 90.0),
-        # a reading older than the window must not count
+        # an old reading still counts, with little weight
         (1, day - dt.timedelta(days=40), 3, 5.0),
-        # the window edge: exactly history_days - 1 days before the last day counts
         (2, day + dt.timedelta(days=27), 0, 10.0), (2, day, 0, 30.0), (2, day - dt.timedelta(days=1), 0, 99.0),
         # a car park with a single reading
         (3, day, 23, 0.0),
     ]
     df = spark.createDataFrame(rows, "aparcamiento_id bigint, fecha date, hora int, porcentaje_ocupacion double")
-    got = {(r[0], r[1], r[2]): r[3] for r in learning.occupancy_forecast(df, history_days=28).collect()}
-    want = _brute_forecast(rows, 28)
+    got = {(r[0], r[1], r[2]): r[3] for r in learning.occupancy_forecast(df, half_life_days=10.0).collect()}
+    want = _brute_forecast(rows, 10.0)
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, abs=1e-9), k
