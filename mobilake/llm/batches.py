@@ -46,14 +46,20 @@ class ChunkTable:
 
     ``compute`` maps a list of chunks to one ``bytes`` value each.  The table is
     emptied when it would pass ``limit`` chunks, so memory stays bounded and only
-    repeated work is lost.
+    repeated work is lost.  A worker process keeps the entries of one table only, the last
+    one used.
     """
 
-    def __init__(self, compute: Callable[[list], list[bytes]], limit: int = 1_000_000):
+    _last: ChunkTable | None = None
+
+    def __init__(self, compute: Callable[[list], list[bytes]], limit: int = 600_000):
         self._compute, self._limit, self._known = compute, limit, {}
 
     def join(self, documents: list[list]) -> list[bytes]:
         """Concatenate the results of every document's chunks, in order."""
+        if ChunkTable._last not in (None, self):
+            ChunkTable._last._known.clear()
+        ChunkTable._last = self
         distinct = set().union(*documents)
         new = list(distinct - self._known.keys())
         if len(self._known) + len(new) > self._limit:
