@@ -53,7 +53,7 @@ class Router:
         self.weights = np.zeros((sample.shape[1] + 1, parts))
         if parts == 1:
             return
-        near = np.concatenate([self._nearest(sample, at, k) for at in range(0, len(sample), 1024)])
+        near = np.concatenate([self._nearest(sample, at, k) for at in range(0, len(sample), 128)])
         part = balanced_parts(near, parts)
         wanted = np.zeros((len(sample), parts))
         np.add.at(wanted, (np.repeat(np.arange(len(sample)), k), part[near].ravel()), 1 / k)
@@ -69,7 +69,7 @@ class Router:
 
     @staticmethod
     def _nearest(sample: np.ndarray, at: int, k: int) -> np.ndarray:
-        score = sample[at : at + 1024] @ sample.T
+        score = sample[at : at + 128] @ sample.T
         score[np.arange(len(score)), np.arange(at, at + len(score))] = -np.inf
         return np.argpartition(-score, k, axis=1)[:, :k]
 
