@@ -41,6 +41,17 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             yield batch.slice(a, b - a)
 
 
+def split_words(texts: pa.Array, lower: bool = False) -> pa.ListArray:
+    """The words between ASCII white space of each text, as UTF-8; ``lower`` lowers ASCII capitals."""
+    lists = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
+    words = lists.flatten()
+    # lowering comes after the split: ascii_lower misreads an array that is a slice of another
+    words = (pc.ascii_lower(words) if lower else words).cast(pa.large_binary())
+    full = pc.greater(pc.binary_length(words), 0)  # white space at an end leaves an empty word there
+    ends = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
+    return pa.ListArray.from_arrays(pa.array(ends[lists.offsets.to_numpy()], pa.int32()), words.filter(full))
+
+
 class ChunkTable:
     """Results for distinct text chunks: each is computed once and joined back by position.
 
@@ -55,19 +66,23 @@ class ChunkTable:
     def __init__(self, compute: Callable[[list], list[bytes]], limit: int = 600_000):
         self._compute, self._limit, self._known = compute, limit, {}
 
-    def join(self, documents: list[list]) -> list[bytes]:
-        """Concatenate the results of every document's chunks, in order."""
+    def results(self, distinct: list) -> list[bytes]:
+        """The result of each of some different chunks."""
         if ChunkTable._last not in (None, self):
             ChunkTable._last._known.clear()
         ChunkTable._last = self
-        distinct = set().union(*documents)
-        new = list(distinct - self._known.keys())
+        new = [c for c in distinct if c not in self._known]
         if len(self._known) + len(new) > self._limit:
             self._known.clear()
-            new = list(distinct)
+            new = distinct
         self._known.update(zip(new, self._compute(new)))
-        get = self._known.__getitem__
-        return [b"".join(map(get, chunks)) for chunks in documents]
+        return [self._known[c] for c in distinct]
+
+    def join(self, documents: pa.ListArray) -> list[bytes]:
+        """Concatenate the results of every document's chunks, in order."""
+        chunks = documents.flatten().dictionary_encode()
+        found = pa.array(self.results(chunks.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(chunks.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(documents.offsets, found), pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:

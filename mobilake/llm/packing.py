@@ -10,16 +10,19 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from mobilake.llm.batches import ChunkTable, slices
+from mobilake.llm.batches import ChunkTable, slices, split_words
 from mobilake.session import shared_dir
 
 
-# lower-case Latin letters, then punctuation: the tokenizer splits such words exactly between the two
-_PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+_LETTERS = "a-zß-öø-ÿ"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+# the tokenizer always splits between a letter and ASCII punctuation after it; a bar may belong to a special token
+_WORD_THEN_MARK = rf"([{_LETTERS}])([!-/:-@\[-`{{}}~])"
 
 
 @functools.lru_cache(maxsize=2)
@@ -28,14 +31,21 @@ def _word_table(tokenizer_path: str) -> ChunkTable:
     tokenizer = Tokenizer.from_file(tokenizer_path)
     letters_only = Tokenizer.from_file(tokenizer_path)
     letters_only.normalizer = normalizers.Sequence([])
-    letters_only.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    letters_only.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode_plain(words: list[str]) -> dict[str, bytes]:
-        """Runs of lower-case letters need neither normalizing nor splitting, the larger part of the time."""
-        found = letters_only.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        cuts = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))).tolist()
-        return dict(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+        """Runs of lower-case letters need neither normalizing nor splitting, the larger part of the time.
+
+        They are encoded as one text, since every word's last id tells that it ends there.
+        """
+        ids = np.array(letters_only.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = [0, *(4 * np.flatnonzero(ends_word[ids]) + 4).tolist()]
+        ids = ids.tobytes()
+        return dict(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
 
     def encode_any(words: list[str]) -> dict[str, bytes]:
         found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -43,25 +53,30 @@ def _word_table(tokenizer_path: str) -> ChunkTable:
 
     def encode(words: list[bytes]) -> list[bytes]:
         texts = [w.decode() for w in words]
-        parts = [m.groups() if (m := _PLAIN_WORD.fullmatch(t)) else (t, None) for t in texts]
-        plain = encode_plain(list({a for a, b in parts if b is not None}))
-        rest = encode_any(list({b for _, b in parts if b} | {a for a, b in parts if b is None}))
-        rest[""] = b""
-        return [rest[a] if b is None else plain[a] + rest[b] for a, b in parts]
+        plain = list(filter(_PLAIN_WORD.fullmatch, texts))
+        found = encode_plain(plain)
+        found |= encode_any([t for t in texts if t not in found])
+        return [found[t] for t in texts]
 
     return ChunkTable(encode)
 
 
-def _words(text: str) -> list[bytes]:
-    """Words between ASCII white space, which the tokenizer drops, so that each can be encoded alone.
+def _lowered(text: str) -> str:
+    """Lower ASCII capitals, as the tokenizer does anyway.
 
-    ASCII capitals are lowered first, as the tokenizer does anyway, unless the
-    text holds characters that canonical composition would still change.
+    Texts that canonical composition would still change stay, and so do those that might hold a special token in capitals.
     """
-    lowered = text.encode().lower()
-    if text.isascii() or unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lowered.decode()):
-        return lowered.split()
-    return text.encode().split()
+    if "<|" in text:
+        return text
+    lowered = text.encode().lower().decode()
+    composed = text.isascii() or unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lowered)
+    return lowered if composed else text
+
+
+def _chunks(texts: list[str]) -> pa.ListArray:
+    """Parts of each text that can be encoded alone: words between white space, which the tokenizer drops, without the marks after them."""
+    lowered = pa.array(map(_lowered, texts), pa.large_string())
+    return split_words(pc.replace_substring_regex(lowered, _WORD_THEN_MARK, r"\1 \2"))
 
 
 def token_pieces(
@@ -81,7 +96,7 @@ def token_pieces(
         table = _word_table(tokenizer_path)
         for part in slices(batches, "text"):
             rows, pieces, starts, ids = [], [], [], []
-            for row, found in enumerate(table.join([_words(t) for t in part.column("text").to_pylist()])):
+            for row, found in enumerate(table.join(_chunks(part.column("text").to_pylist()))):
                 found += end
                 for piece, at in enumerate(range(0, len(found), 4 * capacity)):
                     rows.append(row)

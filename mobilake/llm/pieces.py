@@ -50,7 +50,7 @@ def encode_texts(texts: list[str], model_file: str) -> list[np.ndarray]:
     if not _words_are_independent(model_file):
         return [np.array(x, np.int32) for x in _processor(model_file).encode(texts, num_threads=1)]
     words = [_MARKED_WORD.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
-    return [np.frombuffer(x, "<i4") for x in _word_table(model_file).join(words)]
+    return [np.frombuffer(x, "<i4") for x in _word_table(model_file).join(pa.array(words, pa.list_(pa.large_string())))]
 
 
 def encode_and_decode(

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobilake.llm.batches import ChunkTable, slices
+from mobilake.llm.batches import ChunkTable, slices, split_words
 from mobilake.session import shared_dir
 
 BUCKETS = 1 << 14
@@ -25,7 +25,7 @@ def _hash_words(words: list[bytes]) -> list[bytes]:
         shape = word
         for pattern, mark in _SHAPES:
             shape = pattern.sub(mark, shape)
-        out.append(np.array([zlib.crc32(word.lower()), zlib.crc32(shape[:8], 1)], "<u4").tobytes())
+        out.append((zlib.crc32(word.lower()) | zlib.crc32(shape[:8], 1) << 32).to_bytes(8, "little"))
     return out
 
 
@@ -34,13 +34,13 @@ def _word_table() -> ChunkTable:
     return ChunkTable(_hash_words)
 
 
-def ngram_buckets(texts: list[str]) -> list[np.ndarray]:
+def ngram_buckets(texts: pa.Array) -> list[np.ndarray]:
     """Hashed single words and pairs of each text, over the words and over their shapes.
 
     A word that repeats the one before it gives one common pair, whatever the word is.
     """
     out = []
-    for found in _word_table().join([t.encode().split() for t in texts]):
+    for found in _word_table().join(split_words(texts)):
         both = np.frombuffer(found, "<u4").reshape(-1, 2).astype(np.uint64)
         pairs = both[:-1] * np.uint64(0x9E3779B1) + both[1:] * np.uint64(0x85EBCA77)
         pairs[both[:-1, 0] == both[1:, 0], 0] = 1
@@ -59,7 +59,7 @@ def log_ratios(docs: DataFrame, target_ids: np.ndarray, id_col: str = "doc_id",
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for part in slices(batches, "text"):
             wanted = np.isin(part.column("id").fill_null(-1).to_numpy(), target_ids)
-            for buckets, good in zip(ngram_buckets(part.column("text").to_pylist()), wanted):
+            for buckets, good in zip(ngram_buckets(part.column("text")), wanted):
                 own = np.bincount(buckets, minlength=BUCKETS)
                 raw += own
                 if good:
@@ -120,7 +120,7 @@ def resample_by_quality(
 
     def weigh(batches):
         for part in slices(batches, "text"):
-            weights = [float(ratios[b].sum()) for b in ngram_buckets(part.column("text").to_pylist())]
+            weights = [float(ratios[b].sum()) for b in ngram_buckets(part.column("text"))]
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(weights, pa.float64())], names=["id", "log_weight"])
 
     uniform = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)

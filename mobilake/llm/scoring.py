@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import functools
-import itertools
 import pickle
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobilake.llm import attention
-from mobilake.llm.batches import ChunkTable, stored
+from mobilake.llm.batches import ChunkTable, split_words, stored
 from mobilake.session import shared_dir
 
 END, END_PIECE = b"", 2
@@ -31,31 +31,37 @@ def _word_pieces(model_file: str) -> ChunkTable:
     return ChunkTable(encode)
 
 
-def split_words(text: str | None) -> list[bytes]:
+def split_tokens(texts: pa.Array) -> pa.ListArray:
     """Words between ASCII white space with ASCII capitals lowered, then the end of the text."""
-    return [*(text or "").encode().lower().split(), END]
+    lists = split_words(texts, lower=True)
+    words, bounds = lists.flatten(), lists.offsets.to_numpy()
+    order = np.insert(np.arange(len(words)), bounds[1:], len(words))
+    tokens = pa.concat_arrays([words, pa.array([END], words.type)]).take(pa.array(order))
+    return pa.ListArray.from_arrays(pa.array(bounds + np.arange(len(bounds)), pa.int32()), tokens)
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says, one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 def _read_block(model_file: str):
     """Distinct words of a block with their count in training texts, and one window of pieces from each such text."""
     def run(table: pa.Table) -> pa.Table:
-        counts: dict[bytes, int] = {}
-        windows = []
-        for text, held, place in zip(table.column("text").to_pylist(), table.column("held_out").to_pylist(), table.column("place").to_pylist()):
-            words = split_words(text)
-            if held:
-                for w in words:
-                    counts.setdefault(w, 0)
-                continue
-            for w in words:
-                counts[w] = counts.get(w, 0) + 1
-            at = int(place * max(1, len(words) - WINDOW + 1))
-            windows.append(words[at : at + WINDOW + 1])
+        lists = split_tokens(table.column("text").combine_chunks())
+        words, bounds = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
+        teaches = ~table.column("held_out").to_numpy()
+        counts = np.bincount(words.indices, np.repeat(teaches, np.diff(bounds)), len(words.dictionary)).astype(np.int64)
+        starts, sizes = bounds[:-1][teaches], np.diff(bounds)[teaches]
+        skipped = (table.column("place").to_numpy()[teaches] * np.maximum(1, sizes - WINDOW + 1)).astype(np.int64)
+        lengths = np.minimum(sizes - skipped, WINDOW + 1)
+        windows = pa.ListArray.from_arrays(
+            pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), lists.flatten().take(pa.array(_ranges(starts + skipped, lengths))))
         ids = [x[: 4 * (WINDOW + 1)] for x in _word_pieces(model_file).join(windows) if len(x) > 4 * WINDOW]
         block, n, m = table.column("block")[0].as_py(), len(counts), len(ids)
         return pa.table({
-            "block": pa.array(np.full(n + m, block, np.int64)), "word": pa.array([*counts, *[None] * m], pa.binary()),
-            "n": pa.array([*counts.values(), *[0] * m], pa.int64()), "window": pa.array([*[None] * n, *ids], pa.binary()),
+            "block": pa.array(np.full(n + m, block, np.int64)), "word": pa.concat_arrays([words.dictionary.cast(pa.binary()), pa.nulls(m, pa.binary())]),
+            "n": pa.array(np.concatenate([counts, np.zeros(m, np.int64)])), "window": pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array(ids, pa.binary())]),
         })
     return run
 
@@ -65,7 +71,7 @@ def _piece_counts(words: DataFrame, model_file: str, size: int) -> np.ndarray:
     def run(batches):
         total = np.zeros(size)
         for batch in batches:
-            found = _word_pieces(model_file).join([[w] for w in batch.column("word").to_pylist()])
+            found = _word_pieces(model_file).results(batch.column("word").to_pylist())
             lengths = np.array([len(x) // 4 for x in found], np.int64)
             total += np.bincount(np.frombuffer(b"".join(found), "<i4"), np.repeat(batch.column("n").to_numpy(), lengths), minlength=size)
         some = np.flatnonzero(total)
@@ -161,23 +167,24 @@ def score_documents(
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
         scorer = attention.Scorer(*pickle.loads(model.value))
-        words = known.column("word").to_pylist()
-        index = dict(zip(words, range(len(words))))
+        words = known.column("word").combine_chunks().cast(pa.large_binary())
         n = known.column("n").to_numpy()
         base = np.log10((n + 1) / (total + distinct + 1))
-        pieces = _word_pieces(model_file).join([[w] for w in words])
+        pieces = _word_pieces(model_file).results(words.to_pylist())
         length = np.array([len(x) // 4 for x in pieces], np.int64)
         flat, first = np.frombuffer(b"".join(pieces), "<i4"), np.concatenate([[0], np.cumsum(length)[:-1]]).astype(np.int64)
         out = []
-        texts = table.column("text").to_pylist()
-        sizes = np.cumsum([len(t) for t in texts])
+        texts = table.column("text").combine_chunks()
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
         for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // (1 << 20))) + 1):
-            lists = [split_words(texts[i]) for i in part]
-            ends = np.cumsum([len(x) for x in lists])
-            at = np.fromiter(map(index.__getitem__, itertools.chain.from_iterable(lists)), np.int64, ends[-1])
+            if not len(part):
+                continue
+            lists = split_tokens(texts.slice(part[0], len(part)))
+            ends = lists.offsets.to_numpy()[1:].astype(np.int64)
+            at = pc.index_in(lists.flatten(), words).to_numpy().astype(np.int64)
             own = length[at]
             heads = np.cumsum(own) - own
-            ids = flat[np.arange(own.sum()) - np.repeat(heads - first[at], own)]
+            ids = flat[_ranges(first[at], own)]
             begin = np.concatenate([[0], ends[:-1]])
             chance, start = scorer.score(ids, np.add.reduceat(own, begin))
             # a word takes the event that the next one starts, not that it starts itself
