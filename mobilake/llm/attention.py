@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ class Vocabulary:
     starts: np.ndarray  # class -> 1 if its pieces begin a word
 
     @classmethod
-    def build(cls, counts: np.ndarray, begins: np.ndarray, single: int = 48, shared: int = 8) -> Vocabulary:
+    def build(cls, counts: np.ndarray, begins: np.ndarray, single: int = 96, shared: int = 8) -> Vocabulary:
         order = np.argsort(-counts, kind="stable")
         slot = np.full(len(counts), SLOTS - 1)
         slot[order[: SLOTS - 1]] = np.arange(min(SLOTS - 1, len(order)))
@@ -50,42 +51,70 @@ def initial(seed: int, classes: int) -> dict[str, np.ndarray]:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
+    x = x - x.max(axis=-1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=-1, keepdims=True)
+    return x
 
 
-def train(weights: dict, after: np.ndarray, inputs: np.ndarray, targets: np.ndarray, batch: int = 16, rate: float = 0.01, seed: int = 0) -> dict:
-    """One pass of Adam over windows of ``2 * HALF`` inputs and their next classes.
+def windows(pieces: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Texts laid end to end, cut into consecutive windows of ``2 * HALF`` inputs and the classes that follow them.
+
+    Every piece follows once.  A text's last window is filled up with ``PAD`` and class -1.
+    """
+    size = 2 * HALF
+    top = np.concatenate([[0], np.cumsum(-(-lengths // size))]) * size
+    at = np.arange(len(pieces)) + np.repeat(top[:-1] - np.cumsum(lengths) + lengths, lengths)
+    inputs, targets = np.full(top[-1], PAD), np.full(top[-1], -1)
+    inputs[at[1:]] = vocabulary.slot[pieces[:-1]]
+    inputs[top[:-1]] = START
+    targets[at] = vocabulary.group[pieces]
+    return inputs.reshape(-1, size), targets.reshape(-1, size)
+
+
+def train(
+    weights: dict, after: np.ndarray, parts: Iterable[tuple[np.ndarray, np.ndarray]], batch: int = 16, rate: float = 0.01, seed: int = 0
+) -> tuple[dict, int]:
+    """New weights after one pass of Adam over all ``windows``, which come in parts, and the number of windows.
 
     ``after`` holds the log odds of each class after each input; attention learns what the context adds.
     """
     w = {k: v.copy() for k, v in weights.items()}
     mean, spread = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    n, scale = inputs.shape[1], 1 / np.sqrt(WIDTH)
+    n, scale, seen = 2 * HALF, WIDTH**-0.5, 0
     gap = np.arange(n)[:, None] - np.arange(n)[None, :]
-    order = np.random.default_rng(seed).permutation(len(inputs))
-    for step, at in enumerate(range(0, len(order), batch), 1):
-        x, y = inputs[order[at : at + batch]], targets[order[at : at + batch]]
+    later = np.where(gap < 0, -1e9, 0).astype(np.float32)
+    flat = lambda z: z.reshape(-1, z.shape[-1])
+    rng = np.random.default_rng(seed)
+
+    def batches():
+        for inputs, targets in parts:
+            order = rng.permutation(len(inputs))
+            for at in range(0, len(order), batch):
+                yield inputs[order[at : at + batch]], targets[order[at : at + batch]]
+
+    for step, (x, y) in enumerate(batches(), 1):
+        seen += len(x)
+        real = y.ravel() >= 0
         e = w["embed"][x]
         q, k, v = (e @ w[name] for name in ("query", "key", "value"))
-        a = _softmax(np.where(gap >= 0, q @ k.transpose(0, 2, 1) * scale + w["near"][np.abs(gap)], -1e9))
+        a = _softmax(q @ k.transpose(0, 2, 1) * scale + (w["near"][np.abs(gap)] + later))
         c = a @ v
-        d = _softmax(c @ w["out"] + after[x])
-        np.put_along_axis(d, y[..., None], np.take_along_axis(d, y[..., None], -1) - 1, -1)
-        d /= y.size
-        dc = d @ w["out"].T
+        d = _softmax(flat(c) @ w["out"] + after[x.ravel()])
+        d[np.arange(y.size), y.ravel()] -= 1
+        d *= (real / real.sum()).astype(np.float32)[:, None]
+        dc = (d @ w["out"].T).reshape(c.shape)
         da = dc @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(axis=-1, keepdims=True))
         dq, dk, dv = ds @ k * scale, ds.transpose(0, 2, 1) @ q * scale, a.transpose(0, 2, 1) @ dc
-        flat = lambda z: z.reshape(-1, z.shape[-1])
-        slope = {"out": flat(c).T @ flat(d), "query": flat(e).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv),
+        slope = {"out": flat(c).T @ d, "query": flat(e).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv),
                  "near": np.bincount(np.abs(gap).ravel(), ds.sum(axis=0).ravel(), minlength=2 * HALF), "embed": np.zeros_like(w["embed"])}
         np.add.at(slope["embed"], x.ravel(), flat(dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T))
         for name, g in slope.items():
             mean[name] = 0.9 * mean[name] + 0.1 * g
             spread[name] = 0.99 * spread[name] + 0.01 * g * g
             w[name] -= (rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-    return w
+    return w, seen
 
 
 class Scorer:

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobilake.llm import attention
-from mobilake.llm.batches import ChunkTable, split_words, stored
+from mobilake.llm.batches import ChunkTable, slices, split_words, stored
 from mobilake.session import shared_dir
 
 END, END_PIECE = b"", 2
-WINDOW = 2 * attention.HALF
 
 
 @functools.lru_cache(maxsize=2)
@@ -45,23 +44,18 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
-def _read_block(model_file: str):
-    """Distinct words of a block with their count in training texts, and one window of pieces from each such text."""
+def _read_block(model_file: str, kind: np.dtype):
+    """Distinct words of a block with their count in training texts, and all pieces of each such text as ``kind``."""
     def run(table: pa.Table) -> pa.Table:
         lists = split_tokens(table.column("text").combine_chunks())
         words, bounds = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
         teaches = ~table.column("held_out").to_numpy()
         counts = np.bincount(words.indices, np.repeat(teaches, np.diff(bounds)), len(words.dictionary)).astype(np.int64)
-        starts, sizes = bounds[:-1][teaches], np.diff(bounds)[teaches]
-        skipped = (table.column("place").to_numpy()[teaches] * np.maximum(1, sizes - WINDOW + 1)).astype(np.int64)
-        lengths = np.minimum(sizes - skipped, WINDOW + 1)
-        windows = pa.ListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), lists.flatten().take(pa.array(_ranges(starts + skipped, lengths))))
-        ids = [x[: 4 * (WINDOW + 1)] for x in _word_pieces(model_file).join(windows) if len(x) > 4 * WINDOW]
+        ids = [np.frombuffer(x, "<i4").astype(kind).tobytes() for x in _word_pieces(model_file).join(lists.filter(pa.array(teaches)))]
         block, n, m = table.column("block")[0].as_py(), len(counts), len(ids)
         return pa.table({
             "block": pa.array(np.full(n + m, block, np.int64)), "word": pa.concat_arrays([words.dictionary.cast(pa.binary()), pa.nulls(m, pa.binary())]),
-            "n": pa.array(np.concatenate([counts, np.zeros(m, np.int64)])), "window": pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array(ids, pa.binary())]),
+            "n": pa.array(np.concatenate([counts, np.zeros(m, np.int64)])), "pieces": pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array(ids, pa.binary())]),
         })
     return run
 
@@ -83,41 +77,43 @@ def _piece_counts(words: DataFrame, model_file: str, size: int) -> np.ndarray:
     return out
 
 
-def _windows(batches) -> np.ndarray:
-    rows = [x for b in batches for x in b.column("window").to_pylist()]
-    return np.frombuffer(b"".join(rows), "<i4").reshape(-1, WINDOW + 1)
-
-
-def _fit(windows: DataFrame, vocabulary: attention.Vocabulary, rounds: int) -> tuple[dict, np.ndarray]:
-    """Train on all windows: every task starts from the shared weights, and their means start the next round."""
+def _fit(texts: DataFrame, kind: np.dtype, vocabulary: attention.Vocabulary, rounds: int) -> tuple[dict, np.ndarray]:
+    """Train on every piece of all texts: every task starts from the shared weights, and their means start the next round."""
     classes = vocabulary.classes
 
+    def windows(batches):
+        for part in slices(batches, "pieces", 1 << 20):
+            ids = part.column("pieces").to_pylist()
+            yield attention.windows(np.frombuffer(b"".join(ids), kind), np.array([len(x) // kind.itemsize for x in ids]), vocabulary)
+
     def count(batches):
-        ids = _windows(batches)
-        pair = vocabulary.slot[ids[:, :-1]] * classes + vocabulary.group[ids[:, 1:]]
-        some, n = np.unique(pair, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "n"])
+        total = np.zeros((attention.SLOTS + 2) * classes, np.int64)
+        for inputs, targets in windows(batches):
+            real = targets >= 0
+            total += np.bincount(inputs[real] * classes + targets[real], minlength=len(total))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["pair", "n"])
 
     pairs = np.zeros((attention.SLOTS + 2) * classes)
-    for pair, n in windows.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+    for pair, n in texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
         pairs[pair] = n
     pairs = pairs.reshape(-1, classes)
     overall = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * classes)
-    after = np.log((pairs + 20 * overall) / (pairs.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
+    expected = np.tile(overall, (len(pairs), 1))
     # a text begins with a word
-    after[attention.START] = np.log(overall * np.where(vocabulary.starts > 0, 1, 1e-6))
+    expected[attention.START] *= np.where(vocabulary.starts > 0, 1, 1e-6)
+    after = np.log((pairs + 20 * expected) / (pairs.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
     weights = attention.initial(1, classes)
     for round_ in range(rounds):
         def learn(batches, weights=weights, seed=round_):
-            ids = _windows(batches)
-            if len(ids):
-                new = attention.train(weights, after, vocabulary.slot[ids[:, :-1]], vocabulary.group[ids[:, 1:]], seed=seed)
+            new, n = attention.train(weights, after, windows(batches), seed=seed)
+            if n:
                 names = sorted(new)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names), pa.array([new[k].astype(np.float64).ravel() * len(ids) for k in names], pa.list_(pa.float64())),
-                     pa.array([float(len(ids))] * len(names))], names=["name", "sums", "n"])
+                    [pa.array(names), pa.array([new[k].astype(np.float64).ravel() * n for k in names], pa.list_(pa.float64())),
+                     pa.array([float(n)] * len(names))], names=["name", "sums", "n"])
 
-        parts = windows.mapInArrow(learn, "name string, sums array<double>, n double")
+        parts = texts.mapInArrow(learn, "name string, sums array<double>, n double")
         flat = parts.select("name", "n", F.posexplode("sums").alias("at", "x")).groupBy("name", "at").agg((F.sum("x") / F.sum("n")).alias("x"))
         found = flat.toPandas()  # one row per model weight
         if not len(found):
@@ -136,8 +132,7 @@ def score_documents(
     Texts whose id, as text, has a CRC-32 with remainder 2 modulo 7 are held out; all others teach.  A word's probability is ``share`` of the attention model's
     plus the rest of its add-one corpus frequency, where any
     word never seen in training counts as the one unknown word, in the base score and in the mixture alike.  The attention model reads pieces of ``model_file`` (SentencePiece) in half-overlapping
-    windows and scores each once.  Word and piece counts cover every training text, and
-    each such text gives one window to train the attention weights.
+    windows and scores each once.  Word counts, piece counts and the attention weights are learned from the whole of every training text.
 
     Texts are dealt into blocks of about ``block_bytes`` by a hash of their id, so only a
     block's own words return to it and no vocabulary is broadcast.  Returns ``id_col``, ``held_out``, ``n_tokens`` (words and one end), ``n_known``,
@@ -153,16 +148,17 @@ def score_documents(
         F.coalesce(F.crc32(F.col(id_col).cast("string")) % 7 == 2, F.lit(False)).alias("held_out"),
         F.pmod(place, F.lit(size // block_bytes + 1)).alias("block"), (F.pmod(F.xxhash64(place), F.lit(1 << 30)) / float(1 << 30)).alias("place"),
     )
-    seen = blocks.groupBy("block").applyInArrow(_read_block(model_file), "block long, word binary, n long, window binary")
+    sp = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    kind = np.min_scalar_type(sp.vocab_size())
+    seen = blocks.groupBy("block").applyInArrow(_read_block(model_file, kind), "block long, word binary, n long, pieces binary")
     seen = stored(seen, "seen_words")
     words = seen.where(F.col("word").isNotNull()).select("block", "word", "n")
     counts = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    sp = sentencepiece.SentencePieceProcessor(model_file=model_file)
     begins = np.array([sp.id_to_piece(i).startswith("▁") or i == END_PIECE for i in range(sp.vocab_size())])
     vocabulary = attention.Vocabulary.build(_piece_counts(counts, model_file, sp.vocab_size()), begins)
-    weights, after = _fit(seen.where(F.col("window").isNotNull()).select("window"), vocabulary, rounds)
+    weights, after = _fit(seen.where(F.col("pieces").isNotNull()).select("pieces"), kind, vocabulary, rounds)
     model = docs.sparkSession.sparkContext.broadcast(pickle.dumps((weights, after, vocabulary)))  # size set by the vocabulary file
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
@@ -201,7 +197,7 @@ def score_documents(
         })
 
     met = words.select("block", "word").join(counts, "word", "left").select("block", "word", F.coalesce("n", F.lit(0)).alias("n"))
-    kind = blocks.schema["id"].dataType.simpleString()
+    id_type = blocks.schema["id"].dataType.simpleString()
     scored = blocks.select("id", "text", "held_out", "block").groupBy("block").cogroup(met.groupBy("block")).applyInArrow(
-        score, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        score, f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("id", id_col)
