@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,54 +21,97 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # elements that never hold text of an article
 SIDE = frozenset("nav aside footer form button select textarea script style template noscript iframe svg title dialog menu".split())
+# those that hold no readable text at all, however long
+UNREAD = frozenset("button select textarea script style template noscript iframe svg title".split())
 SIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|cookies?|consent|notice|newsletter"
     r"|subscribe|popup|modal|share|social|related|comments?|replies|disqus)(?:$|[\s_-])", re.I)
 # a tag that the end of the page cuts off
 _CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*$")
 MARKED = frozenset(["article", "main"])
+_BLOCKS = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
+_CELLS = frozenset(["td", "th"])
+_PARTS = frozenset(["tbody", "thead", "tfoot"])
+# open element -> start tags that end it, and the elements beyond which they do not reach
+IMPLIED_ENDS = {
+    "p": (_BLOCKS | {"li", "dt", "dd", "tr", "td", "th"}, frozenset(["table", "button", "object"])),
+    "li": (frozenset(["li"]), frozenset(["ul", "ol", "menu"])),
+    **dict.fromkeys(["dt", "dd"], (frozenset(["dt", "dd"]), frozenset(["dl"]))),
+    **dict.fromkeys(_CELLS, (_CELLS | _PARTS | {"tr"}, frozenset(["table"]))),
+    "tr": (_PARTS | {"tr"}, frozenset(["table"])),
+    **dict.fromkeys(_PARTS, (_PARTS, frozenset(["table"]))),
+    "option": (frozenset(["option", "optgroup"]), frozenset(["select", "datalist"])),
+}
+ENDING = frozenset().union(*(tags for tags, _ in IMPLIED_ENDS.values()))
+WALLS = {wall: frozenset(k for k, (_, walls) in IMPLIED_ENDS.items() if wall in walls) for _, every in IMPLIED_ENDS.values() for wall in every}
 
 
 class _Tokens(HTMLParser):
-    """A page as a list of ``(tag, words, block, in article, aside)``; words follow their tag."""
+    """A page as a list of ``(tag, words, block, in article)``; words follow their tag.
+
+    ``sides`` holds the bounds of elements that look like side elements and contain no article or main element, ``unread`` of
+    those without readable text.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tokens, self.texts, self._open, self._block = [], [], [], 0
-        self._marked, self._aside = 0, 0
+        self.tokens, self.texts, self.sides, self.unread, self._open, self._block = [], [], [], [], [], 0
+        self._marked, self._last_mark = 0, -1
         self.feed(_CUT_TAG.sub("", html))
         self.close()
+        self._close(0)
 
     def handle_starttag(self, tag, attrs):
+        if tag in ENDING:
+            self._end_implied(tag)
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         side = tag in SIDE or bool(named and tag not in ("html", "body", *MARKED) and SIDE_NAME.search(named))
         side = side or tag == "header" and not self._marked
         if tag not in INLINE:
             self._block += 1
+        if tag in MARKED:
+            self._last_mark = len(self.tokens)
         if tag not in VOID:
-            self._open.append((tag, side))
+            self._open.append((tag, side, len(self.tokens)))
             self._marked += tag in MARKED
-            self._aside += side
         self._add(f"<{tag}" + (".side" if side and tag not in SIDE else ""), " " if tag == "br" else "")
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self._block += 1
-        if any(tag == name for name, _ in self._open):
+        at = next((i for i in reversed(range(len(self._open))) if self._open[i][0] == tag), None)
+        if at is not None:
             # an end tag also closes what was left open inside it
-            while self._open:
-                name, side = self._open.pop()
-                self._marked -= name in MARKED
-                self._aside -= side
-                if name == tag:
-                    break
+            self._close(at)
         self._add(f"</{tag}", "")
 
     def handle_data(self, data):
         self._add("", data)
 
+    def _end_implied(self, tag):
+        """Close elements whose end tag may be left out before ``tag``."""
+        last, beyond = None, set()
+        for i in reversed(range(len(self._open))):
+            name = self._open[i][0]
+            if name in IMPLIED_ENDS and name not in beyond and tag in IMPLIED_ENDS[name][0]:
+                last = i
+            beyond |= WALLS.get(name, frozenset())
+            if name == "table":
+                break
+        if last is not None:
+            self._close(last)
+
+    def _close(self, depth):
+        while len(self._open) > depth:
+            name, side, start = self._open.pop()
+            self._marked -= name in MARKED
+            if name in UNREAD:
+                self.unread.append((start, len(self.tokens)))
+            elif side and self._last_mark < start:
+                self.sides.append((start, len(self.tokens)))
+
     def _add(self, tag, text):
-        self.tokens.append((tag, len(text.split()), self._block, self._marked > 0, self._aside > 0))
+        self.tokens.append((tag, len(text.split()), self._block, self._marked > 0))
         self.texts.append(text)
 
 
@@ -97,7 +141,7 @@ def learn_weights(pages: list[str], rounds: int = 12) -> dict[str, float]:
         for tokens in parsed:
             start, stop = best_region(tokens, weights)
             change = Counter()
-            for i, (tag, words, _, marked, _) in enumerate(tokens):
+            for i, (tag, words, _, marked) in enumerate(tokens):
                 if marked != (start <= i < stop):
                     wrong += words > 0
                     if tag:
@@ -110,13 +154,27 @@ def learn_weights(pages: list[str], rounds: int = 12) -> dict[str, float]:
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
-    """Text blocks of the best region, without side elements inside it; blocks are parted by an empty line."""
+    """Text blocks of the best region, without side elements inside it; blocks are parted by an empty line.
+
+    An element that holds most of the region's words is no side element, whatever its name.
+    """
     page = _Tokens(html)
     start, stop = best_region(page.tokens, weights)
+
+    def covered(bounds):
+        change = [0] * (len(page.tokens) + 1)
+        for a, b in bounds:
+            change[a] += 1
+            change[b] -= 1
+        return list(accumulate(change))
+
+    unread = covered(page.unread)
+    words = list(accumulate((0 if hidden or not start <= i < stop else t[1] for i, (t, hidden) in enumerate(zip(page.tokens, unread))), initial=0))
+    aside = covered((a, b) for a, b in page.sides if 2 * (words[b] - words[a]) <= words[-1])
     blocks: dict[int, list[str]] = {}
-    for (_, _, block, _, aside), text in zip(page.tokens[start:stop], page.texts[start:stop]):
-        if text and not aside:
-            blocks.setdefault(block, []).append(text)
+    for i in range(start, stop):
+        if page.texts[i] and not aside[i] and not unread[i]:
+            blocks.setdefault(page.tokens[i][2], []).append(page.texts[i])
     return "\n\n".join(x for b in blocks.values() if (x := " ".join("".join(b).split())))
 
 
