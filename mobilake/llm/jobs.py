@@ -51,7 +51,7 @@ def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_selection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: how much it reads like text labelled good, and whether it is drawn."""
-    return resampling.resample_by_quality(source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "labels"))
+    return resampling.resample_by_quality(source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "labels")).drop("version")
 
 
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ def resample_by_quality(
     cut that best tells good from bad labels.  At most ``max_labelled`` labelled ids are used, chosen by hash; the counts
     of n-grams cover every document.
 
-    Returns ``id_col``, ``log_weight`` and ``kept`` per row.  Null texts count as
+    Returns ``id_col``, ``log_weight``, ``kept`` and ``version`` (hash of the text, which tells rows of one id apart) per row.  Null texts count as
     empty, with log weight 0.  Without labels of both kinds nothing is rejected.
     """
     shared_dir(docs.sparkSession)
@@ -121,15 +121,15 @@ def resample_by_quality(
     def weigh(batches):
         for part in slices(batches, "text"):
             weights = [float(ratios[b].sum()) for b in ngram_buckets(part.column("text"))]
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(weights, pa.float64())], names=["id", "log_weight"])
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("version"), pa.array(weights, pa.float64())], names=["id", "version", "log_weight"])
 
     uniform = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    scored = _source(docs, id_col, text_col).mapInArrow(weigh, "id long, log_weight double")
+    scored = _source(docs, id_col, text_col).withColumn("version", F.xxhash64("text")).mapInArrow(weigh, "id long, version long, log_weight double")
     scored = scored.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))).checkpoint()
     if keep is None:
         keep = _number_to_keep(scored, labels.sparkSession.createDataFrame(sample[[id_col, label_col]].set_axis(["id", "good"], axis=1), "id long, good long"))
     cut = _kth_largest(scored, keep) if keep and scored.head(1) else float("inf") if keep == 0 else float("-inf")
-    return scored.select(F.col("id").alias(id_col), "log_weight", (F.col("key") >= cut).alias("kept"))
+    return scored.select(F.col("id").alias(id_col), "log_weight", (F.col("key") >= cut).alias("kept"), "version")
 
 
 def _number_to_keep(scored: DataFrame, sample: DataFrame) -> int:

@@ -121,8 +121,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """Keep the row with the smallest id of each near-duplicate group, with all its columns.
 
-    Ids must be unique; rows with a null id are kept.
+    Of several rows with that id one is kept.  Rows with a null id are all kept.
     """
-    found = near_duplicate_groups(docs, id_col, **options)
-    later = found.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(later, id_col, "left_anti").select(docs.columns)
+    shared_dir(docs.sparkSession)
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    found = near_duplicate_groups(rows, "_row", **options).join(rows.select("_row", F.col(id_col).alias("_id")), "_row")
+    first = found.where("_id IS NOT NULL").groupBy("component_id").agg(F.min(F.struct("_id", "_row"))["_row"].alias("_row")).select("_row")
+    kept = first.union(found.where("_id IS NULL").select("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
