@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobilake.llm import lines, neighbours, packing, pages, personal, pieces, resampling, scoring, simhash, vectors
+from mobilake.llm import alignment, contamination, filters, lines, neighbours, packing, pages, personal, pieces, resampling, scoring, simhash, vectors
 from mobilake.llm.batches import tokenizer_file
 from mobilake.sources.lake import source_table
 
@@ -84,3 +84,28 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: log10 probability under word counts alone and under the attention model mixed with them."""
     return scoring.score_documents(source_table(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def aligned_tokenizations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how its byte-level tokens correspond to its pieces, and how usual these links are in all documents."""
+    aligned = alignment.align_tokens(source_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in passages of ten words that a benchmark item holds too, and which items these are."""
+    found = contamination.find_contamination(source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "benchmark"), window=10)
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source, order of five text filters and step: what the filter removes there and what it would have removed anyway."""
+    docs, labels = source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "labels")
+    marked = filters.mark_text_failures(docs)
+    known = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    return filters.audit_filter_orders(marked.join(known, "doc_id", "left"), "ABCDE", part_col="source", lost=("good", "toxic"))
