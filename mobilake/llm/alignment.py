@@ -21,6 +21,8 @@ from mobilake.llm.pieces import MARK, _processor, encode_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Groups with more links than this are counted by distinct ids instead of link by link.
 SMALL_GROUP = 64
+#: Bytes of text aligned at once; lists of offsets take some forty times as much memory.
+BLOCK_BYTES = 1 << 20
 #: An id pair is one number, the first id above this many bits for the second.
 ID_BITS = 21
 
@@ -172,7 +174,7 @@ def align_tokens(df: DataFrame, ranks_file: str, model_file: str, id_col: str =
     token counts ``n_a`` and ``n_b``, ``n_groups``, ``groups`` (ids written as
     ``a1,a2|b1;a3|b2``), and the distinct linked ids as ``pairs`` (``a << ID_BITS | b``, sorted)
     with their number of links, ``times``.  ``block`` tells which rows were worked on
-    together, a few megabytes of text each.
+    together, about a megabyte of text each.
 
     A null or empty text has no tokens, nor has one that either vocabulary does not give
     back exactly, such as text with the piece marker in it.  Other columns are not carried.  Both files must be
@@ -181,7 +183,7 @@ def align_tokens(df: DataFrame, ranks_file: str, model_file: str, id_col: str =
     columns = "n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", BLOCK_BYTES):
             block = pa.repeat(part.column("row")[0], part.num_rows)
             yield pa.RecordBatch.from_pydict({"id": part.column("id"), "block": block, **_align_texts(part.column("text").to_pylist(), ranks_file, model_file)})
 
