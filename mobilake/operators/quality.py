@@ -7,6 +7,7 @@ or an anti join.  None of them gathers a table on the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,3 +92,14 @@ def audit_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def audit_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: the table's rows, those without a value there, and the distinct values."""
+
+    def counted(name: str, df: DataFrame) -> DataFrame:
+        own = [F.struct(F.lit(c).alias("columna"), F.count(F.lit(1)).alias("filas"), F.count_if(_missing(df, c)).alias("nulos"),
+                        F.count_distinct(F.when(~_missing(df, c), F.col(c))).alias("distintos")) for c in df.columns]
+        return df.agg(F.array(*own).alias("found")).select(F.lit(name).alias("tabla"), F.inline("found"))
+
+    return reduce(DataFrame.unionByName, [counted(name, df) for name, df in tables.items()])
