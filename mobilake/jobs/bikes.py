@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mobilake.jobs.common import WAREHOUSE_DATABASE, lake_root, raw, warehouse_dir
 from mobilake.plans import bikes as plan
 from mobilake.plans.analyst import run_sql
+from mobilake.plans.validation import load_validated_trips
 from mobilake.schemas import WAREHOUSE_DDL
 from mobilake.sources.catalog import load_table, read_table, save_result_table as save_table
 from mobilake.sources.lake import write_mirrored, write_zone
@@ -33,6 +34,11 @@ def trips_raw_to_processed(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_zone(processed_trips(spark, source_dir), lake_root(spark, "bikes"), "processed", "bicimad_usos")
 
 
+def validated_trip_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load sound trips, quarantine the others, and tell for every trip where it went and which columns are at fault."""
+    return load_validated_trips(raw(spark, source_dir, "bicimad_usos"), warehouse_dir(spark), WAREHOUSE_DATABASE)
+
+
 def trip_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load fact_bicimad_usos and expose it as the staging view ``bicimad_usos``."""
     fact = _load(spark, plan.trip_fact(processed_trips(spark, source_dir)), "fact_bicimad_usos")

@@ -27,8 +27,13 @@ def missing_columns(df: DataFrame, cols: Sequence[str], name: str = "columna") -
     Built as an array of the missing names per row, then exploded: one
     narrow pass, no shuffle.
     """
-    names = F.array(*[F.when(_missing(df, c), F.lit(c)) for c in cols])
-    return df.withColumn(name, F.explode(F.filter(names, lambda x: x.isNotNull())))
+    return df.withColumn(name, F.explode(missing_names(df, cols, cols)))
+
+
+def missing_names(df: DataFrame, cols: Sequence[str], names: Sequence[str]) -> Column:
+    """The names of a row's columns that hold a null (or NaN), in the given order."""
+    found = F.array(*[F.when(_missing(df, c), F.lit(name)) for c, name in zip(cols, names, strict=True)])
+    return F.filter(found, lambda x: x.isNotNull())
 
 
 def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -8,6 +8,8 @@ write itself, so the data is not scanned twice to count it.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mobilake.operators.cleaning import conform_schema
+from mobilake.session import run_concurrently
 from mobilake.sources.lake import cluster_by_partition
 
 
@@ -141,3 +144,31 @@ def merge_by_key(batch: DataFrame, qualified: str, key: str, partition_column: s
     for (value,) in emptied:
         spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS PARTITION (`{partition_column}` = '{value}')")
     return spark.table(qualified)
+
+
+def replace_tables(tables: Mapping[str, DataFrame], warehouse_dir: str, database: str = "mobilake") -> dict[str, int]:
+    """Give catalog tables new contents all at once; returns their row counts.
+
+    Each table is written to a new folder first.  Only when all are complete do the names move on to the new folders, so
+    readers see an old table whole until then, and a load that dies before leaves every table as it was.  A
+    reader that began earlier finishes on the old files, which stay until the caller removes them.
+    """
+    version = uuid.uuid4().hex
+    spark = next(iter(tables.values())).sparkSession
+    ensure_database(spark, database)
+
+    def write(name: str, df: DataFrame) -> int:
+        observation = Observation(f"replace_{name}")
+        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(f"{warehouse_dir.rstrip('/')}/{name}/{version}")
+        return int(observation.get["rows"])
+
+    counts = run_concurrently({name: (lambda name=name, df=df: write(name, df)) for name, df in tables.items()})
+    for name, df in tables.items():
+        qualified, location = f"`{database}`.`{name}`", f"{warehouse_dir.rstrip('/')}/{name}/{version}"
+        if spark.catalog.tableExists(qualified) and spark.table(qualified).dtypes == df.dtypes:
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            spark.sql(f"CREATE TABLE {qualified} ({', '.join(f'`{c}` {kind}' for c, kind in df.dtypes)}) USING parquet LOCATION '{location}'")
+        spark.catalog.refreshTable(qualified)
+    return counts

@@ -56,7 +56,7 @@ def _split(row: tuple) -> tuple[tuple, tuple]:
             exact.append("<float>")
             approx.append(v)
         else:
-            exact.append("nan" if isinstance(v, float) else v)
+            exact.append("nan" if isinstance(v, float) else tuple(v) if isinstance(v, list) else v)
     return tuple(exact), tuple(approx)
 
 
