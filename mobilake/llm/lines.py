@@ -62,7 +62,8 @@ def _has_longer(rows: DataFrame, by_doc, n: int, min_words: int) -> bool:
 def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Line runs of at least ``min_words`` words that already occurred earlier.
 
-    Order is by id, then line.  Returns ``id``, ``version`` (hash of the text) and ``runs``, an array of first and last
+    Order is by id, then line.  A run that overlaps its own first copy does not count, so text that only repeats itself keeps
+    one whole copy.  Returns ``id``, ``version`` (hash of the text) and ``runs``, an array of first and last
     line numbers.  The suffixes that start at repeated lines are
     sorted by prefix doubling: round k orders them by their first 2^k lines.
     Suffixes that share a run of m lines are an interval of that order with a common
@@ -91,8 +92,9 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     grouped = rows.groupBy(*DOC).agg(F.array_sort(F.collect_list(F.struct("place", "line", "words", *ranks))).alias("lines"))
     spans = _shortest_runs(grouped, min_words, ranks).checkpoint()
     interval = ["m", "head", "tail"]
-    first = spans.groupBy(*interval).agg(F.min(F.struct(*DOC, "first")).alias("origin"), F.count("*").alias("n")).where("n > 1")
-    later = spans.join(first, interval).where(F.struct(*DOC, "first") > F.col("origin"))
+    first = spans.groupBy(*interval).agg(F.min(F.struct(*DOC, "first", "last")).alias("origin"), F.count("*").alias("n")).where("n > 1")
+    own = F.struct(*DOC) == F.struct("origin.id", "origin.version")
+    later = spans.join(first, interval).where(F.when(own, F.col("first") > F.col("origin.last")).otherwise(F.struct(*DOC) > F.struct("origin.id", "origin.version")))
     return later.groupBy(*DOC).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
