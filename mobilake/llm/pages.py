@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
 from itertools import accumulate
 
@@ -26,6 +27,8 @@ UNREAD = frozenset("button select textarea script style template noscript iframe
 SIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|cookies?|consent|notice|newsletter"
     r"|subscribe|popup|modal|share|social|related|comments?|replies|disqus)(?:$|[\s_-])", re.I)
+# what a name says about something else in the same element does not make it a side element itself
+_LAYOUT_NAME = re.compile(r"(?:^|(?<=[\s_-]))(?:with|has|no)[_-]?[\w-]+", re.I)
 # a tag that the end of the page cuts off
 _CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*$")
 MARKED = frozenset(["article", "main"])
@@ -42,27 +45,32 @@ IMPLIED_ENDS = {
     **dict.fromkeys(_PARTS, (_PARTS, frozenset(["table"]))),
     "option": (frozenset(["option", "optgroup"]), frozenset(["select", "datalist"])),
 }
-ENDING = frozenset().union(*(tags for tags, _ in IMPLIED_ENDS.values()))
+#: start tag -> elements that it can end
+ENDS = {tag: frozenset(k for k, (tags, _) in IMPLIED_ENDS.items() if tag in tags) for every, _ in IMPLIED_ENDS.values() for tag in every}
 WALLS = {wall: frozenset(k for k, (_, walls) in IMPLIED_ENDS.items() if wall in walls) for _, every in IMPLIED_ENDS.values() for wall in every}
 
 
 class _Tokens(HTMLParser):
     """A page as a list of ``(tag, words, block, in article)``; words follow their tag.
 
-    ``sides`` holds the bounds of elements that look like side elements and contain no article or main element, ``unread`` of
-    those without readable text.
+    ``sides`` holds the bounds of wrappers that look like side elements but may hold the article, such as forms.  Elements
+    that never do, such as menus, footers and comments, and those without readable text are ``hidden``; their tokens
+    count nothing.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tokens, self.texts, self.sides, self.unread, self._open, self._block = [], [], [], [], [], 0
-        self._marked, self._last_mark = 0, -1
+        self.tokens, self.texts, self.sides, self._open, self._block = [], [], [], [], 0
+        self._marked, self._last_mark, self._names, hidden = 0, -1, Counter(), []
+        self._hidden = hidden
         self.feed(_CUT_TAG.sub("", html))
         self.close()
         self._close(0)
+        self.hidden = covered(hidden, len(self.tokens))
+        self.tokens = [("", 0, *t[2:]) if gone else t for t, gone in zip(self.tokens, self.hidden)]
 
     def handle_starttag(self, tag, attrs):
-        if tag in ENDING:
+        if tag in ENDS:
             self._end_implied(tag)
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         side = tag in SIDE or bool(named and tag not in ("html", "body", *MARKED) and SIDE_NAME.search(named))
@@ -72,17 +80,18 @@ class _Tokens(HTMLParser):
         if tag in MARKED:
             self._last_mark = len(self.tokens)
         if tag not in VOID:
-            self._open.append((tag, side, len(self.tokens)))
+            wrapper = tag == "form" or tag not in SIDE and tag != "header" and not SIDE_NAME.search(_LAYOUT_NAME.sub("", named))
+            self._open.append((tag, side, wrapper, len(self.tokens)))
+            self._names[tag] += 1
             self._marked += tag in MARKED
         self._add(f"<{tag}" + (".side" if side and tag not in SIDE else ""), " " if tag == "br" else "")
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self._block += 1
-        at = next((i for i in reversed(range(len(self._open))) if self._open[i][0] == tag), None)
-        if at is not None:
+        if self._names[tag]:
             # an end tag also closes what was left open inside it
-            self._close(at)
+            self._close(next(i for i in reversed(range(len(self._open))) if self._open[i][0] == tag))
         self._add(f"</{tag}", "")
 
     def handle_data(self, data):
@@ -90,39 +99,47 @@ class _Tokens(HTMLParser):
 
     def _end_implied(self, tag):
         """Close elements whose end tag may be left out before ``tag``."""
-        last, beyond = None, set()
-        for i in reversed(range(len(self._open))):
+        last, open_ = None, {name for name in ENDS[tag] if self._names[name]}
+        for i in reversed(range(len(self._open) if open_ else 0)):
             name = self._open[i][0]
-            if name in IMPLIED_ENDS and name not in beyond and tag in IMPLIED_ENDS[name][0]:
+            if name in open_:
                 last = i
-            beyond |= WALLS.get(name, frozenset())
-            if name == "table":
+            open_ -= WALLS.get(name, frozenset())
+            if not open_ or name == "table":
                 break
         if last is not None:
             self._close(last)
 
     def _close(self, depth):
         while len(self._open) > depth:
-            name, side, start = self._open.pop()
+            name, side, wrapper, start = self._open.pop()
+            self._names[name] -= 1
             self._marked -= name in MARKED
-            if name in UNREAD:
-                self.unread.append((start, len(self.tokens)))
-            elif side and self._last_mark < start:
-                self.sides.append((start, len(self.tokens)))
+            if name in UNREAD or side and self._last_mark < start:
+                (self.sides if wrapper and name not in UNREAD else self._hidden).append((start, len(self.tokens)))
 
     def _add(self, tag, text):
         self.tokens.append((tag, len(text.split()), self._block, self._marked > 0))
         self.texts.append(text)
 
 
+def covered(bounds: Iterable[tuple[int, int]], n: int) -> list[int]:
+    """For each of ``n`` places, how many of the bounds hold it."""
+    change = [0] * (n + 1)
+    for a, b in bounds:
+        change[a] += 1
+        change[b] -= 1
+    return list(accumulate(change[:n]))
+
+
 def best_region(tokens: list[tuple], weights: dict[str, float]) -> tuple[int, int]:
-    """Bounds of the run of tokens with the largest sum, where each word counts 1 and each tag its weight."""
+    """Bounds of the longest run of tokens with the largest sum, where each word counts 1 and each tag its weight."""
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for i, (tag, words, *_) in enumerate(tokens):
         if total <= 0:
             total, start = 0.0, i
         total += weights.get(tag, -1.0) if tag else words
-        if total > best:
+        if total >= best:
             best, region = total, (start, i + 1)
     return region
 
@@ -156,24 +173,15 @@ def learn_weights(pages: list[str], rounds: int = 12) -> dict[str, float]:
 def main_text(html: str, weights: dict[str, float]) -> str:
     """Text blocks of the best region, without side elements inside it; blocks are parted by an empty line.
 
-    An element that holds most of the region's words is no side element, whatever its name.
+    A wrapper named like a side element stays if it holds most of the region's words.
     """
     page = _Tokens(html)
     start, stop = best_region(page.tokens, weights)
-
-    def covered(bounds):
-        change = [0] * (len(page.tokens) + 1)
-        for a, b in bounds:
-            change[a] += 1
-            change[b] -= 1
-        return list(accumulate(change))
-
-    unread = covered(page.unread)
-    words = list(accumulate((0 if hidden or not start <= i < stop else t[1] for i, (t, hidden) in enumerate(zip(page.tokens, unread))), initial=0))
-    aside = covered((a, b) for a, b in page.sides if 2 * (words[b] - words[a]) <= words[-1])
+    words = list(accumulate((t[1] if start <= i < stop else 0 for i, t in enumerate(page.tokens)), initial=0))
+    aside = covered(((a, b) for a, b in page.sides if 2 * (words[b] - words[a]) <= words[-1]), len(page.tokens))
     blocks: dict[int, list[str]] = {}
     for i in range(start, stop):
-        if page.texts[i] and not aside[i] and not unread[i]:
+        if page.texts[i] and not aside[i] and not page.hidden[i]:
             blocks.setdefault(page.tokens[i][2], []).append(page.texts[i])
     return "\n\n".join(x for b in blocks.values() if (x := " ".join("".join(b).split())))
 
@@ -184,8 +192,11 @@ def extract_main_text(df: DataFrame, max_labelled: int = 500, html_col: str = "h
     Tag weights are learned from at most ``max_labelled`` pages, chosen by hash, that mark their content with an
     ``article`` or ``main`` element; they then serve pages without such marks too.
     """
-    marked = df.where(F.col(html_col).rlike("(?i)<(article|main)[ >]")).select(html_col)
-    weights = learn_weights([r[0] for r in marked.orderBy(F.xxhash64(html_col)).limit(max_labelled).collect()])
+    marked = df.where(F.col(html_col).rlike("(?i)<(article|main)[ >]")).select(html_col, F.xxhash64(html_col).alias("hash"))
+    # hashes first, so that only the chosen pages travel, each once
+    chosen = [r["hash"] for r in marked.select("hash").distinct().orderBy("hash").limit(max_labelled).collect()]
+    sample = marked.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min(html_col).alias("html")).orderBy("hash").collect()
+    weights = learn_weights([r["html"] for r in sample])
 
     def run(batches):
         for part in slices(batches, html_col):
