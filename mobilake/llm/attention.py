@@ -11,6 +11,7 @@ HALF = 16  # a window is two halves: context, then the positions it scores
 WIDTH = 16
 SLOTS = 1024
 START, PAD = SLOTS, SLOTS + 1  # inputs beside the frequent pieces
+PARTS = 8  # classes are foretold in two steps: one of so many equal parts, the first half for word starts, then a class in it
 
 
 @dataclass
@@ -47,14 +48,56 @@ def initial(seed: int, classes: int) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
     normal = lambda *shape: (rng.standard_normal(shape) * 0.3).astype(np.float32)
     return {"embed": normal(SLOTS + 2, WIDTH), "query": normal(WIDTH, WIDTH), "key": normal(WIDTH, WIDTH), "value": normal(WIDTH, WIDTH),
-            "out": np.zeros((WIDTH, classes), np.float32), "near": np.zeros(2 * HALF, np.float32)}
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
-    return x
+            "out": np.zeros((WIDTH, classes), np.float32), "part": np.zeros((WIDTH, PARTS), np.float32), "near": np.zeros(2 * HALF, np.float32)}
+
+
+class _Foretold:
+    """The classes that follow some positions: what to learn about them, or how likely they were."""
+
+    def __init__(self, after: np.ndarray):
+        """``after`` holds the log odds of each class after each input."""
+        self.width = after.shape[1] // PARTS
+        self.parts = np.log(np.exp(after.astype(np.float64)).reshape(len(after), PARTS, -1).sum(axis=2)).astype(np.float32)
+        self.inside = [np.ascontiguousarray(after[:, k * self.width : (k + 1) * self.width]) for k in range(PARTS)]
+
+    def _chances(self, context: np.ndarray, out: np.ndarray, odds: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        e = context @ out
+        e += odds.take(inputs, axis=0)
+        np.exp(np.minimum(e, 60, out=e), out=e)
+        return e, e @ np.ones(e.shape[1], np.float32)
+
+    def _by_part(self, classes: np.ndarray):
+        """The positions of each part's classes, and these classes' places in it."""
+        part = (classes // self.width).astype(np.int8)
+        order = np.argsort(part, kind="stable")
+        ends = np.searchsorted(part[order], np.arange(PARTS + 1))
+        return part, [(k, order[a:b], classes[order[a:b]] - k * self.width) for k, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+
+    def slopes(self, w: dict, context: np.ndarray, inputs: np.ndarray, classes: np.ndarray, share: float) -> tuple[dict, np.ndarray]:
+        """Slopes of the mean log loss for the output weights and for the context; ``share`` is the weight of a position."""
+        part, members = self._by_part(classes)
+        e, total = self._chances(context, w["part"], self.parts, inputs)
+        e *= (share / total)[:, None]
+        e[np.arange(len(part)), part] -= share
+        slope, back = {"part": context.T @ e, "out": np.zeros_like(w["out"])}, e @ w["part"].T
+        for k, at, place in members:
+            own, out = context[at], w["out"][:, k * self.width : (k + 1) * self.width]
+            e, total = self._chances(own, out, self.inside[k], inputs[at])
+            e *= (share / total)[:, None]
+            e[np.arange(len(at)), place] -= share
+            slope["out"][:, k * self.width : (k + 1) * self.width] = own.T @ e
+            back[at] += e @ out.T
+        return slope, back
+
+    def log_chances(self, w: dict, context: np.ndarray, inputs: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of each class, and that any word start follows."""
+        part, members = self._by_part(classes)
+        e, total = self._chances(context, w["part"], self.parts, inputs)
+        chance, start = e[np.arange(len(part)), part] / total, e[:, : PARTS // 2].sum(axis=1) / total
+        for k, at, place in members:
+            e, total = self._chances(context[at], w["out"][:, k * self.width : (k + 1) * self.width], self.inside[k], inputs[at])
+            chance[at] *= e[np.arange(len(at)), place] / total
+        return np.log(chance), np.log(start)
 
 
 def windows(pieces: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +116,7 @@ def windows(pieces: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) ->
 
 
 def train(
-    weights: dict, after: np.ndarray, parts: Iterable[tuple[np.ndarray, np.ndarray]], batch: int = 16, rate: float = 0.01, seed: int = 0
+    weights: dict, after: np.ndarray, parts: Iterable[tuple[np.ndarray, np.ndarray]], batch: int = 256, rate: float = 0.01, seed: int = 0
 ) -> tuple[dict, int]:
     """New weights after one pass of Adam over all ``windows``, which come in parts, and the number of windows.
 
@@ -90,26 +133,36 @@ def train(
     def batches():
         for inputs, targets in parts:
             order = rng.permutation(len(inputs))
-            for at in range(0, len(order), batch):
-                yield inputs[order[at : at + batch]], targets[order[at : at + batch]]
+            size = min(batch, max(16, len(order) // 64))  # a little text still gives several steps
+            for at in range(0, len(order), size):
+                yield inputs[order[at : at + size]], targets[order[at : at + size]]
 
+    foretold = _Foretold(after)
     for step, (x, y) in enumerate(batches(), 1):
         seen += len(x)
-        real = y.ravel() >= 0
+        inputs = x.ravel()
+        real = np.flatnonzero(y.ravel() >= 0)
         e = w["embed"][x]
         q, k, v = (e @ w[name] for name in ("query", "key", "value"))
-        a = _softmax(q @ k.transpose(0, 2, 1) * scale + (w["near"][np.abs(gap)] + later))
+        q *= scale
+        a = q @ k.transpose(0, 2, 1)
+        a += w["near"][np.abs(gap)] + later
+        np.exp(np.minimum(a, 60, out=a), out=a)
+        a /= (a @ np.ones(n, np.float32))[..., None]
         c = a @ v
-        d = _softmax(flat(c) @ w["out"] + after[x.ravel()])
-        d[np.arange(y.size), y.ravel()] -= 1
-        d *= (real / real.sum()).astype(np.float32)[:, None]
-        dc = (d @ w["out"].T).reshape(c.shape)
-        da = dc @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=-1, keepdims=True))
-        dq, dk, dv = ds @ k * scale, ds.transpose(0, 2, 1) @ q * scale, a.transpose(0, 2, 1) @ dc
-        slope = {"out": flat(c).T @ d, "query": flat(e).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv),
-                 "near": np.bincount(np.abs(gap).ravel(), ds.sum(axis=0).ravel(), minlength=2 * HALF), "embed": np.zeros_like(w["embed"])}
-        np.add.at(slope["embed"], x.ravel(), flat(dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T))
+        slope, back = foretold.slopes(w, flat(c)[real], inputs[real], y.ravel()[real], 1 / len(real))
+        dc = np.zeros_like(c)
+        flat(dc)[real] = back
+        ds = dc @ v.transpose(0, 2, 1)
+        ds -= (c * dc).sum(axis=-1, keepdims=True)
+        ds *= a
+        dq, dk, dv = ds @ k * scale, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc
+        slope |= {"query": flat(e).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv),
+                  "near": np.bincount(np.abs(gap).ravel(), ds.sum(axis=0).ravel(), minlength=2 * HALF), "embed": np.zeros_like(w["embed"])}
+        # rows of one input lie together and are summed at once
+        order = np.argsort(inputs.astype(np.int16), kind="stable")
+        first = np.flatnonzero(np.diff(inputs[order], prepend=-1))
+        slope["embed"][inputs[order[first]]] = np.add.reduceat(flat(dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T)[order], first)
         for name, g in slope.items():
             mean[name] = 0.9 * mean[name] + 0.1 * g
             spread[name] = 0.99 * spread[name] + 0.01 * g * g
@@ -127,8 +180,7 @@ class Scorer:
         gap = np.arange(HALF, 2 * HALF)[:, None] - np.arange(2 * HALF)[None, :]
         self.near = np.where(gap >= 0, weights["near"][np.abs(gap)], -1e9).astype(np.float32)
         self.hidden = np.where(np.arange(SLOTS + 2) == PAD, -1e9, 0).astype(np.float32)
-        self.out, self.after, self.vocabulary = weights["out"], after, vocabulary
-        self.sums = np.stack([np.ones_like(vocabulary.starts), vocabulary.starts], axis=1)
+        self.weights, self.foretold, self.vocabulary = weights, _Foretold(after), vocabulary
 
     def score(self, pieces: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For texts laid end to end: log probability of each piece, and that a word starts there.
@@ -148,7 +200,7 @@ class Scorer:
         inputs, targets = inputs.reshape(-1, HALF), targets.reshape(-1, HALF)
         chance, start = np.zeros(inputs.shape, np.float32), np.zeros(inputs.shape, np.float32)
         used = np.setdiff1d(np.arange(top[-1]), top[:-1])
-        for part in np.array_split(used, max(1, len(used) // 32)):
+        for part in np.array_split(used, max(1, len(used) // 512)):
             both = np.concatenate([inputs[part - 1], inputs[part]], axis=1)
             a = self.query[inputs[part]] @ self.key[both].transpose(0, 2, 1)
             a += self.near
@@ -156,10 +208,6 @@ class Scorer:
             np.exp(np.minimum(a, 60, out=a), out=a)
             c = a @ self.value[both]
             c /= a.sum(axis=-1, keepdims=True)
-            odds = c.reshape(-1, WIDTH) @ self.out
-            odds += self.after[inputs[part].ravel()]
-            np.exp(odds, out=odds)
-            total, begins = (odds @ self.sums).T
-            chance[part] = np.log(odds[np.arange(len(odds)), targets[part].ravel()] / total).reshape(-1, HALF)
-            start[part] = np.log(begins / total).reshape(-1, HALF)
+            own = self.foretold.log_chances(self.weights, c.reshape(-1, WIDTH), inputs[part].ravel(), targets[part].ravel())
+            chance[part], start[part] = (x.reshape(-1, HALF) for x in own)
         return chance.ravel()[at] + self.vocabulary.within[pieces], start.ravel()[at].astype(np.float64)

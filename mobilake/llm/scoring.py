@@ -44,19 +44,28 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
-def _read_block(model_file: str, kind: np.dtype):
-    """Distinct words of a block with their count in training texts, and all pieces of each such text as ``kind``."""
-    def run(table: pa.Table) -> pa.Table:
-        lists = split_tokens(table.column("text").combine_chunks())
-        words, bounds = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
-        teaches = ~table.column("held_out").to_numpy()
-        counts = np.bincount(words.indices, np.repeat(teaches, np.diff(bounds)), len(words.dictionary)).astype(np.int64)
-        ids = [np.frombuffer(x, "<i4").astype(kind).tobytes() for x in _word_pieces(model_file).join(lists.filter(pa.array(teaches)))]
-        block, n, m = table.column("block")[0].as_py(), len(counts), len(ids)
-        return pa.table({
-            "block": pa.array(np.full(n + m, block, np.int64)), "word": pa.concat_arrays([words.dictionary.cast(pa.binary()), pa.nulls(m, pa.binary())]),
-            "n": pa.array(np.concatenate([counts, np.zeros(m, np.int64)])), "pieces": pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array(ids, pa.binary())]),
-        })
+def _read(model_file: str, kind: np.dtype, block_bytes: int):
+    """Texts as numbers: each text's words by their place in its block's own list, and its pieces as ``kind`` if it teaches.
+
+    The list follows, with each word's count in the block's training texts.  A block is some ``block_bytes`` of text that lie together.
+    """
+    def run(batches):
+        for part in slices(batches, "text", block_bytes):
+            lists = split_tokens(part.column("text"))
+            words, bounds = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
+            teaches = ~part.column("held_out").to_numpy(zero_copy_only=False)
+            counts = np.bincount(words.indices, np.repeat(teaches, np.diff(bounds)), len(words.dictionary)).astype(np.int64)
+            found = iter(_word_pieces(model_file).join(lists.filter(pa.array(teaches))))
+            ids = [np.frombuffer(next(found), "<i4").astype(kind).tobytes() if t else None for t in teaches.tolist()]
+            n, block = len(counts), part.column("row")[0]
+            yield pa.RecordBatch.from_pydict({
+                "id": part.column("id"), "held_out": part.column("held_out"), "block": pa.repeat(block, part.num_rows),
+                "tokens": pa.ListArray.from_arrays(lists.offsets, words.indices.cast(pa.int32())), "pieces": pa.array(ids, pa.binary()),
+                "place": pa.nulls(part.num_rows, pa.int32()), "word": pa.nulls(part.num_rows, pa.binary()), "n": pa.nulls(part.num_rows, pa.int64())})
+            yield pa.RecordBatch.from_pydict({
+                "id": pa.nulls(n, part.column("id").type), "held_out": pa.nulls(n, pa.bool_()), "block": pa.repeat(block, n),
+                "tokens": pa.nulls(n, pa.list_(pa.int32())), "pieces": pa.nulls(n, pa.binary()),
+                "place": pa.array(np.arange(n), pa.int32()), "word": words.dictionary.cast(pa.binary()), "n": pa.array(counts)})
     return run
 
 
@@ -78,7 +87,10 @@ def _piece_counts(words: DataFrame, model_file: str, size: int) -> np.ndarray:
 
 
 def _fit(texts: DataFrame, kind: np.dtype, vocabulary: attention.Vocabulary, rounds: int) -> tuple[dict, np.ndarray]:
-    """Train on every piece of all texts: every task starts from the shared weights, and their means start the next round."""
+    """Train on every piece of all texts once, an equal share of them in each round.
+
+    Every task starts from the shared weights, and the means of what the tasks learned start the next round.
+    """
     classes = vocabulary.classes
 
     def windows(batches):
@@ -105,8 +117,9 @@ def _fit(texts: DataFrame, kind: np.dtype, vocabulary: attention.Vocabulary, rou
     after = np.log((pairs + 20 * expected) / (pairs.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
     weights = attention.initial(1, classes)
     for round_ in range(rounds):
-        def learn(batches, weights=weights, seed=round_):
-            new, n = attention.train(weights, after, windows(batches), seed=seed)
+        def learn(batches, weights=weights, turn=round_):
+            own = ((inputs[turn::rounds], targets[turn::rounds]) for inputs, targets in windows(batches))
+            new, n = attention.train(weights, after, own, seed=turn)
             if n:
                 names = sorted(new)
                 yield pa.RecordBatch.from_arrays(
@@ -125,59 +138,58 @@ def _fit(texts: DataFrame, kind: np.dtype, vocabulary: attention.Vocabulary, rou
 
 def score_documents(
     docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
-    block_bytes: int = 16 << 20, rounds: int = 2, share: float = 0.4,
+    block_bytes: int = 8 << 20, rounds: int = 2, share: float = 0.4,
 ) -> DataFrame:
     """Log10 probability of every whole text under a model of the other texts.
 
     Texts whose id, as text, has a CRC-32 with remainder 2 modulo 7 are held out; all others teach.  A word's probability is ``share`` of the attention model's
-    plus the rest of its add-one corpus frequency, where any
-    word never seen in training counts as the one unknown word, in the base score and in the mixture alike.  The attention model reads pieces of ``model_file`` (SentencePiece) in half-overlapping
+    plus the rest of its add-one corpus frequency.  Any word never seen in training counts as the one unknown word; in
+    ``score`` its frequency is shared out over all spellings, by the frequencies of their pieces, so that the probabilities of all
+    texts sum to one at most.  The attention model reads pieces of ``model_file`` (SentencePiece) in half-overlapping
     windows and scores each once.  Word counts, piece counts and the attention weights are learned from the whole of every training text.
 
-    Texts are dealt into blocks of about ``block_bytes`` by a hash of their id, so only a
-    block's own words return to it and no vocabulary is broadcast.  Returns ``id_col``, ``held_out``, ``n_tokens`` (words and one end), ``n_known``,
+    Texts are read once, in blocks of about ``block_bytes``, and only as numbers from then on.  Each block gets the corpus
+    counts of its own words, so no vocabulary is broadcast.  Returns ``id_col``, ``held_out``, ``n_tokens`` (words and one end), ``n_known``,
     ``train_tokens``, ``base_score`` (add-one word counts alone) and ``score``.  Null texts count as empty;
     rows with a null id teach.
     """
     shared_dir(docs.sparkSession)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    place = F.xxhash64(F.col(id_col), F.lit(17))
-    blocks = docs.select(
-        F.col(id_col).alias("id"), text.alias("text"),
-        F.coalesce(F.crc32(F.col(id_col).cast("string")) % 7 == 2, F.lit(False)).alias("held_out"),
-        F.pmod(place, F.lit(size // block_bytes + 1)).alias("block"), (F.pmod(F.xxhash64(place), F.lit(1 << 30)) / float(1 << 30)).alias("place"),
-    )
+    source = docs.select(
+        F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        F.coalesce(F.crc32(F.col(id_col).cast("string")) % 7 == 2, F.lit(False)).alias("held_out"))
     sp = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    kind = np.min_scalar_type(sp.vocab_size())
-    seen = blocks.groupBy("block").applyInArrow(_read_block(model_file, kind), "block long, word binary, n long, pieces binary")
-    seen = stored(seen, "seen_words")
-    words = seen.where(F.col("word").isNotNull()).select("block", "word", "n")
+    kind, id_type = np.min_scalar_type(sp.vocab_size()), source.schema["id"].dataType.simpleString()
+    seen = stored(source.mapInArrow(_read(model_file, kind, block_bytes),
+        f"id {id_type}, held_out boolean, block long, tokens array<int>, pieces binary, place int, word binary, n long"), "seen_texts")
+    words, texts = seen.where("word IS NOT NULL").select("block", "place", "word", "n"), seen.where("word IS NULL")
     counts = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     begins = np.array([sp.id_to_piece(i).startswith("▁") or i == END_PIECE for i in range(sp.vocab_size())])
-    vocabulary = attention.Vocabulary.build(_piece_counts(counts, model_file, sp.vocab_size()), begins)
-    weights, after = _fit(seen.where(F.col("pieces").isNotNull()).select("pieces"), kind, vocabulary, rounds)
-    model = docs.sparkSession.sparkContext.broadcast(pickle.dumps((weights, after, vocabulary)))  # size set by the vocabulary file
+    frequency = _piece_counts(counts, model_file, sp.vocab_size())
+    vocabulary = attention.Vocabulary.build(frequency, begins)
+    # a spelling is a run of pieces drawn by frequency up to an end, which comes as often as words do
+    ends = max(total, 1)
+    spelling = np.log10((frequency + 0.5) / ((frequency + 0.5).sum() + ends)), np.log10(ends / ((frequency + 0.5).sum() + ends))
+    weights, after = _fit(texts.where("pieces IS NOT NULL").select("pieces"), kind, vocabulary, rounds)
+    model = docs.sparkSession.sparkContext.broadcast(pickle.dumps((weights, after, vocabulary, spelling)))  # size set by the vocabulary file
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        scorer = attention.Scorer(*pickle.loads(model.value))
-        words = known.column("word").combine_chunks().cast(pa.large_binary())
+        *learned, (piece_log, end_log) = pickle.loads(model.value)
+        scorer, known = attention.Scorer(*learned), known.sort_by("place")
         n = known.column("n").to_numpy()
         base = np.log10((n + 1) / (total + distinct + 1))
-        pieces = _word_pieces(model_file).results(words.to_pylist())
+        pieces = _word_pieces(model_file).results(known.column("word").to_pylist())
         length = np.array([len(x) // 4 for x in pieces], np.int64)
         flat, first = np.frombuffer(b"".join(pieces), "<i4"), np.concatenate([[0], np.cumsum(length)[:-1]]).astype(np.int64)
+        counted = np.where(n > 0, base, base + np.add.reduceat(piece_log[flat], first) + end_log)
         out = []
-        texts = table.column("text").combine_chunks()
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-        for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // (1 << 20))) + 1):
-            if not len(part):
-                continue
-            lists = split_tokens(texts.slice(part[0], len(part)))
-            ends = lists.offsets.to_numpy()[1:].astype(np.int64)
-            at = pc.index_in(lists.flatten(), words).to_numpy().astype(np.int64)
+        tokens = table.column("tokens").combine_chunks()
+        sizes = np.cumsum(pc.list_value_length(tokens).to_numpy(), dtype=np.int64)
+        for part in np.split(np.arange(len(tokens)), np.flatnonzero(np.diff(sizes // 150_000)) + 1):
+            own_tokens = tokens.slice(part[0], len(part))
+            at = own_tokens.flatten().to_numpy()
+            ends = np.cumsum(pc.list_value_length(own_tokens).to_numpy(), dtype=np.int64)
             own = length[at]
             heads = np.cumsum(own) - own
             ids = flat[_ranges(first[at], own)]
@@ -186,18 +198,17 @@ def score_documents(
             # a word takes the event that the next one starts, not that it starts itself
             follows = np.append(start[heads[1:]], 0)
             follows[ends - 1] = 0
-            attended = (np.add.reduceat(chance, heads) - start[heads] + follows) / np.log(10)
-            mixed = np.logaddexp((attended + np.log10(share)) * np.log(10), (base[at] + np.log10(1 - share)) * np.log(10)) / np.log(10)
+            attended = np.add.reduceat(chance, heads) - start[heads] + follows
+            mixed = np.logaddexp(attended + np.log(share), counted[at] * np.log(10) + np.log(1 - share)) / np.log(10)
             sums = lambda x: np.add.reduceat(x, begin)
             out.append((ends - begin, sums((n[at] > 0).astype(np.int64)), sums(base[at]), sums(mixed)))
-        tokens, known_tokens, base_score, mixed_score = (np.concatenate(x) for x in zip(*out)) if out else ([], [], [], [])
+        n_tokens, n_known, base_score, mixed_score = (np.concatenate(x) for x in zip(*out))
         return pa.table({
-            "id": table.column("id"), "held_out": table.column("held_out"), "n_tokens": pa.array(tokens, pa.int64()), "n_known": pa.array(known_tokens, pa.int64()),
+            "id": table.column("id"), "held_out": table.column("held_out"), "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
             "train_tokens": pa.array([total] * table.num_rows, pa.int64()), "base_score": pa.array(base_score, pa.float64()), "score": pa.array(mixed_score, pa.float64()),
         })
 
-    met = words.select("block", "word").join(counts, "word", "left").select("block", "word", F.coalesce("n", F.lit(0)).alias("n"))
-    id_type = blocks.schema["id"].dataType.simpleString()
-    scored = blocks.select("id", "text", "held_out", "block").groupBy("block").cogroup(met.groupBy("block")).applyInArrow(
+    met = words.select("block", "place", "word").join(counts, "word", "left").select(F.col("block").alias("of"), "place", "word", F.coalesce("n", F.lit(0)).alias("n"))
+    scored = texts.select("id", "held_out", "block", "tokens").groupBy("block").cogroup(met.groupBy("of")).applyInArrow(
         score, f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("id", id_col)
