@@ -67,37 +67,43 @@ class _Foretold:
         return e, e @ np.ones(e.shape[1], np.float32)
 
     def _by_part(self, classes: np.ndarray):
-        """The positions of each part's classes, and these classes' places in it."""
+        """An order in which positions lie by the part of their class, the parts, and each part's stretch with its columns."""
         part = (classes // self.width).astype(np.int8)
         order = np.argsort(part, kind="stable")
         ends = np.searchsorted(part[order], np.arange(PARTS + 1))
-        return part, [(k, order[a:b], classes[order[a:b]] - k * self.width) for k, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+        stretches = [(k, slice(a, b), slice(k * self.width, (k + 1) * self.width)) for k, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+        return order, part[order], stretches
 
     def slopes(self, w: dict, context: np.ndarray, inputs: np.ndarray, classes: np.ndarray, share: float) -> tuple[dict, np.ndarray]:
         """Slopes of the mean log loss for the output weights and for the context; ``share`` is the weight of a position."""
-        part, members = self._by_part(classes)
+        order, part, stretches = self._by_part(classes)
+        context, inputs, classes, at = context.take(order, axis=0), inputs[order], classes[order] % self.width, np.arange(len(order))
         e, total = self._chances(context, w["part"], self.parts, inputs)
         e *= (share / total)[:, None]
-        e[np.arange(len(part)), part] -= share
+        e[at, part] -= share
         slope, back = {"part": context.T @ e, "out": np.zeros_like(w["out"])}, e @ w["part"].T
-        for k, at, place in members:
-            own, out = context[at], w["out"][:, k * self.width : (k + 1) * self.width]
-            e, total = self._chances(own, out, self.inside[k], inputs[at])
+        for k, own, columns in stretches:
+            e, total = self._chances(context[own], w["out"][:, columns], self.inside[k], inputs[own])
             e *= (share / total)[:, None]
-            e[np.arange(len(at)), place] -= share
-            slope["out"][:, k * self.width : (k + 1) * self.width] = own.T @ e
-            back[at] += e @ out.T
-        return slope, back
+            e[at[: len(e)], classes[own]] -= share
+            slope["out"][:, columns] = context[own].T @ e
+            back[own] += e @ w["out"][:, columns].T
+        out = np.empty_like(back)
+        out[order] = back
+        return slope, out
 
     def log_chances(self, w: dict, context: np.ndarray, inputs: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of each class, and that any word start follows."""
-        part, members = self._by_part(classes)
+        order, part, stretches = self._by_part(classes)
+        context, inputs, classes, at = context.take(order, axis=0), inputs[order], classes[order] % self.width, np.arange(len(order))
         e, total = self._chances(context, w["part"], self.parts, inputs)
-        chance, start = e[np.arange(len(part)), part] / total, e[:, : PARTS // 2].sum(axis=1) / total
-        for k, at, place in members:
-            e, total = self._chances(context[at], w["out"][:, k * self.width : (k + 1) * self.width], self.inside[k], inputs[at])
-            chance[at] *= e[np.arange(len(at)), place] / total
-        return np.log(chance), np.log(start)
+        found = np.stack([e[at, part] / total, e[:, : PARTS // 2].sum(axis=1) / total])
+        for k, own, columns in stretches:
+            e, total = self._chances(context[own], w["out"][:, columns], self.inside[k], inputs[own])
+            found[0, own] *= e[at[: len(e)], classes[own]] / total
+        out = np.empty_like(found)
+        out[:, order] = np.log(found)
+        return out[0], out[1]
 
 
 def windows(pieces: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +148,7 @@ def train(
         seen += len(x)
         inputs = x.ravel()
         real = np.flatnonzero(y.ravel() >= 0)
-        e = w["embed"][x]
+        e = w["embed"].take(x, axis=0)
         q, k, v = (e @ w[name] for name in ("query", "key", "value"))
         q *= scale
         a = q @ k.transpose(0, 2, 1)
@@ -159,10 +165,11 @@ def train(
         dq, dk, dv = ds @ k * scale, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc
         slope |= {"query": flat(e).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv),
                   "near": np.bincount(np.abs(gap).ravel(), ds.sum(axis=0).ravel(), minlength=2 * HALF), "embed": np.zeros_like(w["embed"])}
-        # rows of one input lie together and are summed at once
-        order = np.argsort(inputs.astype(np.int16), kind="stable")
-        first = np.flatnonzero(np.diff(inputs[order], prepend=-1))
-        slope["embed"][inputs[order[first]]] = np.add.reduceat(flat(dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T)[order], first)
+        back = flat(dq) @ w["query"].T
+        back += flat(dk) @ w["key"].T
+        back += flat(dv) @ w["value"].T
+        for column, own in enumerate(np.ascontiguousarray(back.T)):
+            slope["embed"][:, column] = np.bincount(inputs, own, minlength=len(w["embed"]))
         for name, g in slope.items():
             mean[name] = 0.9 * mean[name] + 0.1 * g
             spread[name] = 0.99 * spread[name] + 0.01 * g * g

@@ -160,7 +160,7 @@ def score_documents(
     sp = sentencepiece.SentencePieceProcessor(model_file=model_file)
     kind, id_type = np.min_scalar_type(sp.vocab_size()), source.schema["id"].dataType.simpleString()
     seen = stored(source.mapInArrow(_read(model_file, kind, block_bytes),
-        f"id {id_type}, held_out boolean, block long, tokens array<int>, pieces binary, place int, word binary, n long"), "seen_texts")
+        f"id {id_type}, held_out boolean, block long, tokens array<int>, pieces binary, place int, word binary, n long"), "seen_texts", "zstd")
     words, texts = seen.where("word IS NOT NULL").select("block", "place", "word", "n"), seen.where("word IS NULL")
     counts = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
