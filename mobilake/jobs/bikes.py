@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mobilake.jobs.common import WAREHOUSE_DATABASE, lake_root, raw, warehouse_dir
 from mobilake.plans import bikes as plan
 from mobilake.plans.analyst import run_sql
+from mobilake.plans.riders import RIDER_HISTORY_DDL, rider_type_history as type_history
 from mobilake.plans.validation import load_validated_trips
 from mobilake.schemas import WAREHOUSE_DDL
 from mobilake.sources.catalog import load_table, read_table, save_result_table as save_table
@@ -39,6 +40,12 @@ def validated_trip_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_validated_trips(raw(spark, source_dir, "bicimad_usos"), warehouse_dir(spark), WAREHOUSE_DATABASE)
 
 
+def rider_type_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load dim_usuario_historia: the type each rider had from when to when."""
+    load_table(type_history(trip_events(spark, source_dir)), "dim_usuario_historia", RIDER_HISTORY_DDL, warehouse_dir(spark), WAREHOUSE_DATABASE)
+    return read_table(spark, "dim_usuario_historia", WAREHOUSE_DATABASE)
+
+
 def trip_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load fact_bicimad_usos and expose it as the staging view ``bicimad_usos``."""
     fact = _load(spark, plan.trip_fact(processed_trips(spark, source_dir)), "fact_bicimad_usos")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mobilake.jobs.common import WAREHOUSE_DATABASE, lake_root, raw, warehouse_dir
@@ -64,6 +66,12 @@ def occupancy_swing_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.occupancy_swing_ranking(plan.occupancy_fact(processed_occupancy(spark, source_dir)))
 
 
+def occupancy_swing_before_after(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each car park's swing changed from the first half of 2024 to the second."""
+    first, second = (dt.date(2024, 1, 1), dt.date(2024, 6, 30)), (dt.date(2024, 7, 1), dt.date(2024, 12, 31))
+    return plan.occupancy_swing_before_after(processed_occupancy(spark, source_dir), first, second)
+
+
 def swing_location_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = plan.occupancy_fact(processed_occupancy(spark, source_dir))
     return plan.swing_location_correlation(fact, processed_car_parks(spark, source_dir))

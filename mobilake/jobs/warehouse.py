@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mobilake.jobs.common import WAREHOUSE_DATABASE, lake_root, raw, warehouse_dir
+from mobilake.operators.quality import describe_columns
 from mobilake.plans.warehouse import build_warehouse as build, register_source_namespace, snapshot_database
 from mobilake.schemas import FEED_TABLES, MUNICIPAL_TABLES
+from mobilake.sources.lake import write_zone
 
 SOURCE_NAMESPACE = "municipal_source"
 
@@ -28,3 +30,9 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     _register_municipal(spark, source_dir)
     tables = {t: raw(spark, source_dir, t) for t in FEED_TABLES + MUNICIPAL_TABLES}
     return build(spark, tables, lake_root(spark, "warehouse_build"), warehouse_dir(spark), WAREHOUSE_DATABASE, SOURCE_NAMESPACE)
+
+
+def governance_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Document every source dataset's columns in the governance zone: types, completeness, distinct values and range."""
+    tables = {t: raw(spark, source_dir, t) for t in [*FEED_TABLES, "bicimad_gps", *MUNICIPAL_TABLES]}
+    return write_zone(describe_columns(tables), lake_root(spark, "governance"), "governance", "catalogo")

@@ -18,3 +18,8 @@ def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str)
 def semi_filter(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose key appears in the (filtered) dimension."""
     return fact.join(dim.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+
+
+def anti_filter(fact: DataFrame, gone: DataFrame, key: str) -> DataFrame:
+    """Fact rows whose key does not appear in ``gone``; rows with a null key stay."""
+    return fact.join(gone.select(key).where(F.col(key).isNotNull()), key, "left_anti").select(fact.columns)

@@ -108,3 +108,50 @@ def audit_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         return df.agg(F.array(*own).alias("found")).select(F.lit(name).alias("tabla"), F.inline("found"))
 
     return reduce(DataFrame.unionByName, [counted(name, df) for name, df in tables.items()])
+
+
+def compare_contents(expected: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Compare two tables row by row, in whatever order, repeats included.
+
+    Returns one row: ``filas_origen`` and ``filas_cargadas``, the rows of each; ``faltan``, expected rows that the loaded
+    table lacks; ``sobran``, its rows beyond the expected ones.  A changed row counts in both.  Null equals
+    null and NaN equals NaN.  Equal rows are counted on each side before the shuffle, so a row
+    repeated a million times moves as one.
+    """
+    sides = expected.withColumn("_side", F.lit(1)).unionByName(loaded.withColumn("_side", F.lit(-1)))
+    rows = sides.groupBy(*expected.columns).agg(F.count_if(F.col("_side") == 1).alias("_a"), F.count_if(F.col("_side") == -1).alias("_b"))
+    return rows.agg(*[
+        F.coalesce(F.sum(total), F.lit(0)).cast("long").alias(name) for name, total in {
+            "filas_origen": F.col("_a"), "filas_cargadas": F.col("_b"),
+            "faltan": F.greatest(F.col("_a") - F.col("_b"), F.lit(0)), "sobran": F.greatest(F.col("_b") - F.col("_a"), F.lit(0)),
+        }.items()
+    ])
+
+
+def audit_contents(tables: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """``compare_contents`` of several tables, each given as (expected, loaded), in one plan."""
+    found = [compare_contents(*both).select(F.lit(name).alias("tabla"), "*") for name, both in tables.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
+def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What each column of each table holds: type, rows, rows without a value, distinct values, least and greatest value.
+
+    One scan and one partial aggregation per table.  Distinct values come from sketches of a fixed size: exact up to
+    16,384 of them, beyond that with a standard error of 0.8 %.  Blank text is a value; null and NaN are none.
+    """
+
+    def described(name: str, df: DataFrame) -> DataFrame:
+        def entry(c: str):
+            value = F.when(~_missing(df, c), F.col(c))
+            # a null must not be hashed: its hash would count as a value
+            sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)
+            return F.struct(
+                F.lit(c).alias("columna"), F.lit(df.schema[c].dataType.simpleString().upper()).alias("tipo"), F.count(F.lit(1)).alias("filas"),
+                F.count_if(_missing(df, c)).alias("ausentes"), F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long").alias("distintos"),
+                F.min(value).cast("string").alias("minimo"), F.max(value).cast("string").alias("maximo"),
+            )
+
+        return df.agg(F.array(*map(entry, df.columns)).alias("found")).select(F.lit(name).alias("conjunto"), F.inline("found"))
+
+    return reduce(DataFrame.unionByName, [described(name, df) for name, df in tables.items()])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from mobilake.operators.aggregates import correlate, daily_stats
 from mobilake.operators.cleaning import clean, project_rename
 from mobilake.operators.joins import join_dimension
 from mobilake.operators.ranking import sort_desc
+from mobilake.plans.analyst import run_sql
 
 CAR_PARK_DIM_RENAMES = {
     "aparcamiento_id": "aparcamiento_id",
@@ -102,6 +105,39 @@ def occupancy_fact_from_daily(daily: DataFrame, week_key: str = "year_week") ->
     )
 
 
+def register_occupancy_function(occupancy: DataFrame, name: str = "hecho_ocupacion") -> None:
+    """Let analysts call the occupancy fact of any date range from SQL: ``SELECT * FROM hecho_ocupacion(DATE'2024-01-01', DATE'2024-06-30')``.
+
+    Both dates count.  A week that the range cuts counts with the readings inside.  The function belongs to the session,
+    reads ``occupancy`` (cleaned readings) when called, and replaces an earlier one of its name.
+    """
+    spark = occupancy.sparkSession
+    occupancy.createOrReplaceTempView(f"{name}_lecturas")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(desde DATE, hasta DATE)
+        RETURNS TABLE (id_aparcamiento BIGINT, variacion_diaria DOUBLE, variacion_semanal DOUBLE)
+        RETURN
+        WITH dias AS (
+            SELECT aparcamiento_id, fecha, max(porcentaje_ocupacion) AS alto, min(porcentaje_ocupacion) AS bajo
+            FROM {name}_lecturas WHERE fecha BETWEEN {name}.desde AND {name}.hasta GROUP BY aparcamiento_id, fecha
+        ), semanas AS (
+            SELECT aparcamiento_id, max(alto) - min(bajo) AS semanal, sum(alto - bajo) AS diaria, count(*) AS dias
+            FROM dias GROUP BY aparcamiento_id, extract(YEAROFWEEK FROM fecha), extract(WEEK FROM fecha)
+        )
+        SELECT aparcamiento_id, sum(diaria) / sum(dias), avg(semanal) FROM semanas GROUP BY aparcamiento_id
+    """)
+
+
+def occupancy_swing_before_after(occupancy: DataFrame, before: tuple[dt.date, dt.date], after: tuple[dt.date, dt.date]) -> DataFrame:
+    """Each car park's mean daily and weekly swing in two periods, null where it has no reading in one; both ends count."""
+    register_occupancy_function(occupancy)
+    return run_sql(occupancy.sparkSession, """
+        SELECT coalesce(a.id_aparcamiento, d.id_aparcamiento) AS id_aparcamiento, a.variacion_diaria AS diaria_antes,
+               d.variacion_diaria AS diaria_despues, a.variacion_semanal AS semanal_antes, d.variacion_semanal AS semanal_despues
+        FROM hecho_ocupacion(:a1, :a2) a FULL JOIN hecho_ocupacion(:d1, :d2) d ON a.id_aparcamiento = d.id_aparcamiento
+    """, {"a1": before[0], "a2": before[1], "d1": after[0], "d2": after[1]})
+
+
 def hourly_occupancy_profile(occupancy: DataFrame) -> DataFrame:
     """Mean, max, min and number of readings per car park and hour of day."""
     return occupancy.groupBy("aparcamiento_id", "hora").agg(
@@ -224,6 +260,15 @@ SELECT aparcamiento_id AS id_aparcamiento, variacion_diaria, variacion_semanal F
 OCCUPANCY_FACT_SQL = _occupancy_fact_sql("isoyear(fecha) AS y, weekofyear(fecha) AS wk")
 OCCUPANCY_FACT_BY_WEEK_NUMBER_SQL = _occupancy_fact_sql("weekofyear(fecha) AS wk")
 
+OCCUPANCY_SWING_BEFORE_AFTER_SQL = """
+SELECT id_aparcamiento, a.variacion_diaria AS diaria_antes, d.variacion_diaria AS diaria_despues,
+       a.variacion_semanal AS semanal_antes, d.variacion_semanal AS semanal_despues
+FROM ({}) a FULL JOIN ({}) d USING (id_aparcamiento)
+""".format(*[
+    OCCUPANCY_FACT_SQL.replace(CLEAN_OCCUPANCY_SQL, f"{CLEAN_OCCUPANCY_SQL} AND fecha BETWEEN {period}")
+    for period in ("DATE '2024-01-01' AND DATE '2024-06-30'", "DATE '2024-07-01' AND DATE '2024-12-31'")
+])
+
 OCCUPANCY_SWING_RANKING_SQL = f"""
 SELECT * FROM ({OCCUPANCY_FACT_SQL}) f
 ORDER BY variacion_diaria DESC NULLS FIRST, variacion_semanal DESC NULLS FIRST, id_aparcamiento

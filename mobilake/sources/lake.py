@@ -31,6 +31,12 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system the path names."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def refuse_self_overwrite(df: DataFrame, target: str) -> None:
     """Fail when ``df`` reads from ``target``: overwriting it would delete the input."""
     spark = df.sparkSession
