@@ -111,7 +111,9 @@ def nearest_neighbours(
     total = rows.count()
     if not total:
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
-    chosen = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow()
+    # only a share by hash is sorted, so that what tasks send on does not grow with their number
+    least = int(min(1.0, 1.2 * sample_rows / total) * ((1 << 64) - 1)) - (1 << 63)
+    chosen = rows.where(F.xxhash64("id") <= min(least, (1 << 63) - 1)).orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow()
     parts = min(-(-total // part_rows), max(1, chosen.num_rows // 64))
     router = Router(to_matrix(chosen.column("vector")), parts, min(k, 10), recall)
 

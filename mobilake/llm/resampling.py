@@ -104,19 +104,20 @@ def resample_by_quality(
     A document's weight is the ratio of its n-grams' probability in good text to that in
     all text.  ``keep`` documents are drawn without replacement by the largest sums of log weight and Gumbel noise.
     Without ``keep`` the number is that of documents whose weight lies above the
-    cut that best tells good from bad labels.  At most ``max_labelled`` labelled ids are used, chosen by hash; the counts
-    of n-grams cover every document.
+    cut that best tells good from bad labels, over all labelled documents.  The good text is that of at most ``max_labelled`` labelled ids,
+    chosen by hash; the counts of n-grams in all text cover every document.
 
     Returns ``id_col``, ``log_weight``, ``kept`` and ``version`` (hash of the text, which tells rows of one id apart) per row.  Null texts count as
     empty, with log weight 0.  Without labels of both kinds nothing is rejected.
     """
     shared_dir(docs.sparkSession)
-    sample = (
-        labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(id_col, label_col)
-        .orderBy(F.xxhash64(id_col), label_col).limit(max_labelled).toPandas().drop_duplicates(id_col)
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).groupBy(F.col(id_col).cast("long").alias("id")).agg(
+        (F.min(label_col) == 1).alias("good")
     )
-    ids, good = sample[id_col].to_numpy(np.int64), sample[label_col].to_numpy(np.int64) == 1
-    ratios = log_ratios(docs, ids[good], id_col, text_col)
+    # a share by hash bounds what reaches the driver, whatever the number of partitions
+    share, hashed = max_labelled / max(1, known.count()), F.pmod(F.xxhash64("id"), F.lit(1 << 32))
+    sample = known.where(hashed < share * (1 << 32)).withColumn("hash", hashed).toPandas().sort_values(["hash", "id"]).head(max_labelled)
+    ratios = log_ratios(docs, sample["id"].to_numpy(np.int64)[sample["good"].to_numpy(bool)], id_col, text_col)
 
     def weigh(batches):
         for part in slices(batches, "text"):
@@ -127,19 +128,28 @@ def resample_by_quality(
     scored = _source(docs, id_col, text_col).withColumn("version", F.xxhash64("text")).mapInArrow(weigh, "id long, version long, log_weight double")
     scored = scored.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))).checkpoint()
     if keep is None:
-        keep = _number_to_keep(scored, labels.sparkSession.createDataFrame(sample[[id_col, label_col]].set_axis(["id", "good"], axis=1), "id long, good long"))
+        keep = _number_to_keep(scored, known)
     cut = _kth_largest(scored, keep) if keep and scored.head(1) else float("inf") if keep == 0 else float("-inf")
     return scored.select(F.col("id").alias(id_col), "log_weight", (F.col("key") >= cut).alias("kept"), "version")
 
 
-def _number_to_keep(scored: DataFrame, sample: DataFrame) -> int:
-    known = scored.join(F.broadcast(sample), "id").select("log_weight", "good").toPandas().sort_values("log_weight")
-    good = known["good"].to_numpy() == 1
-    if good.all() or not good.any():
+def _number_to_keep(scored: DataFrame, known: DataFrame, steps: int = 4000) -> int:
+    """Documents above the weight that best tells good from bad labels, tried at ``steps`` quantiles of all labelled documents."""
+    labelled = scored.join(known, "id").select("log_weight", "good").checkpoint()
+    quantiles = F.percentile_approx("log_weight", [i / steps for i in range(steps + 1)], 10 * steps)
+    cuts = np.unique(np.array(labelled.agg(quantiles).first()[0] or [], np.float64))
+
+    def count(batches):
+        sums = np.zeros((2, len(cuts) + 1), np.int64)
+        for batch in batches:
+            place = np.searchsorted(cuts, batch.column("log_weight").to_numpy())
+            np.add.at(sums, (batch.column("good").to_numpy(zero_copy_only=False).astype(int), place), 1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(cuts) + 1)), pa.array(sums[0]), pa.array(sums[1])], names=["place", "bad", "good"])
+
+    sums = labelled.mapInArrow(count, "place long, bad long, good long").groupBy("place").agg(F.sum("bad"), F.sum("good")).orderBy("place").collect()
+    bad, good = np.array(sums, np.int64).reshape(-1, 3)[:, 1:].T
+    if not bad.sum() or not good.sum():
         return scored.count()
-    # share of bad ones below each cut less share of good ones below it
-    gain = np.cumsum(~good) / (~good).sum() - np.cumsum(good) / good.sum()
-    at = int(np.argmax(gain))
-    weights = known["log_weight"].to_numpy()
-    cut = (weights[at] + weights[min(at + 1, len(weights) - 1)]) / 2
-    return scored.where(F.col("log_weight") > cut).count()
+    # share of bad ones up to each cut less share of good ones up to it
+    at = int(np.argmax((np.cumsum(bad) / bad.sum() - np.cumsum(good) / good.sum())[: len(cuts)]))
+    return scored.where(F.col("log_weight") > (cuts[at] + cuts[min(at + 1, len(cuts) - 1)]) / 2).count()

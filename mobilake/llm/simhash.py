@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobilake.llm.batches import grow_groups, slices, whole_runs
+from mobilake.llm.buckets import by_part, deal_buckets
 from mobilake.llm.components import connected_components
 from mobilake.session import shared_dir
 
@@ -52,14 +53,14 @@ def fingerprints(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return source.mapInArrow(run, f"id {kind}, fingerprint long").withColumnRenamed("id", id_col)
 
 
-def link_fingerprints(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
+def link_fingerprints(distinct: DataFrame, max_bits: int = 3, bucket_rows: int = 1 << 16) -> DataFrame:
     """Edges ``a``, ``b`` that connect distinct fingerprints reachable over links of at most ``max_bits`` bits.
 
     The 64 bits are cut into so few segments that one of them differs by at most
     one bit.  Each fingerprint is indexed once for every bit of every segment, with that bit
     blanked; linked fingerprints meet under at least one such key and their full distance is checked
     there.  A key's members are joined to the first of their group
-    instead of pair by pair.
+    instead of pair by pair, and keys with over ``bucket_rows`` members are dealt to several tasks.
     """
     segments = max_bits // 2 + 1
     width = -(-64 // segments)
@@ -77,7 +78,7 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(marks.view(np.int64))], names=["key", "fingerprint"])
 
     def link(batches):
-        for table, bounds_ in whole_runs(batches, "key"):
+        for table, bounds_ in whole_runs(batches, "part"):
             marks = table.column("fingerprint").to_numpy().view(np.uint64)
             size = np.diff(bounds_)
             first = bounds_[:-1][size == 2]
@@ -93,7 +94,7 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
     keyed = distinct.select("fingerprint").mapInArrow(variants, "key long, fingerprint long")
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long").distinct()
+    return by_part(deal_buckets(keyed, "fingerprint", bucket_rows)).mapInArrow(link, "a long, b long").distinct()
 
 
 def near_duplicate_groups(

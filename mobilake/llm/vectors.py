@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobilake.llm.batches import grow_groups, whole_runs
+from mobilake.llm.buckets import by_part, deal_buckets
 from mobilake.llm.components import connected_components
 from mobilake.session import shared_dir
 
@@ -52,7 +53,8 @@ class StableHash:
 
 
 def near_duplicate_vectors(
-    df: DataFrame, cosine: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label"
+    df: DataFrame, cosine: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
+    bucket_rows: int = 1 << 13,
 ) -> DataFrame:
     """Link vectors of equal label whose cosine reaches ``cosine``.
 
@@ -61,13 +63,15 @@ def near_duplicate_vectors(
     row).  Null labels and vectors that are null, zero, or hold null or
     non-finite components link with nothing.  Equal vectors are collapsed
     first and count with their number.  Vectors of one label must be equally long.
+    Buckets of over ``bucket_rows`` different vectors are dealt to several tasks, and only vectors that share a bucket travel.
     """
     shared_dir(df.sparkSession)
     rows = df.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
     able = rows.where(usable("vector") & F.col("label").isNotNull())
     # adding zero makes negative zeros positive, so equal vectors have one spelling
     able = able.withColumn("vector", F.transform("vector", lambda x: x + F.lit(0).cast("float")))
-    classes = able.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    classes = able.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    classes = classes.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     total = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
     hashing = StableHash(total[1] or 1, total[0], cosine)
 
@@ -80,15 +84,14 @@ def near_duplicate_vectors(
             salt = batch.column("salt").to_numpy()
             for table in range(hashing.tables):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[:, table] ^ salt), batch.column("id"), batch.column("copies"), batch.column("vector"),
-                     pa.array(np.full(len(salt), table, np.int32)), batch.column("label")],
-                    names=["key", "id", "copies", "vector", "table", "label"],
+                    [pa.array(keys[:, table] ^ salt), batch.column("row"), pa.array(np.full(len(salt), table, np.int32))],
+                    names=["key", "row", "table"],
                 )
 
     def compare(batches):
-        for found, bounds in whole_runs(batches, "key"):
+        for found, bounds in whole_runs(batches, "part"):
             ids, copies = found.column("id").to_numpy(), found.column("copies").to_numpy()
-            labels, tables = found.column("label").to_numpy(), found.column("table").to_numpy()
+            labels, tables, sides = (found.column(c).to_numpy() for c in ("label", "table", "side"))
             out = []
             for start, stop in zip(bounds, bounds[1:]):
                 if stop - start < 2:
@@ -96,7 +99,7 @@ def near_duplicate_vectors(
                 own = slice(start, stop)
                 vectors = to_matrix(found.column("vector").slice(start, stop - start))
                 unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
-                keys, n, label, table = hashing.keys(unit), stop - start, labels[own], tables[own]
+                keys, n, label, table, side = hashing.keys(unit), stop - start, labels[own], tables[own], sides[own]
 
                 def linked(x, y):
                     return (unit[x] @ unit[y].T >= cosine) & (label[x][:, None] == label[y][None, :])
@@ -106,6 +109,8 @@ def near_duplicate_vectors(
                     some = everything[at : at + 256]
                     new = linked(some, everything)
                     new[np.arange(len(some)), some] = False
+                    if side.any():  # pairs within a block count in the block's own part
+                        new &= side[some][:, None] != side[None, :]
                     # a pair counts only in the first table where it shares a bucket
                     for earlier in range(table[0]):
                         new &= keys[some, earlier][:, None] != keys[:, earlier][None, :]
@@ -116,10 +121,9 @@ def near_duplicate_vectors(
                 some = (links > 0) | (node != root)
                 yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (node, root, links)], names=["node", "root", "links"])
 
-    keyed = classes.withColumn("salt", F.xxhash64("label")).mapInArrow(
-        index, classes.select(F.lit(0).cast("long").alias("key"), "id", "copies", "vector", F.lit(0).alias("table"), "label").schema
-    )
-    found = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "node long, root long, links long").checkpoint()
+    keyed = classes.select("row", "vector", F.xxhash64("label").alias("salt")).mapInArrow(index, "key long, row long, table int")
+    dealt = deal_buckets(keyed, "row", bucket_rows).join(classes, "row").select("part", "side", "table", "id", "copies", "vector", "label")
+    found = by_part(dealt).mapInArrow(compare, "node long, root long, links long").checkpoint()
     members = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = (
