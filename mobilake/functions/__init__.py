@@ -15,7 +15,7 @@ from mobilake.functions.time import (
     time_of_day,
     weekday_name,
 )
-from mobilake.functions.columns import argmax_column, format_message, to_integer, value_range
+from mobilake.functions.columns import argmax_column, format_message, to_integer
 
 __all__ = [
     "argmax_column",
@@ -28,6 +28,5 @@ __all__ = [
     "parse_timestamp",
     "time_of_day",
     "to_integer",
-    "value_range",
     "weekday_name",
 ]

@@ -14,13 +14,6 @@ def to_integer(c: Column | str) -> Column:
     return c.cast("double").cast("int")
 
 
-def value_range(hi: Column | str, lo: Column | str) -> Column:
-    """Maximum minus minimum, unrounded."""
-    hi = F.col(hi) if isinstance(hi, str) else hi
-    lo = F.col(lo) if isinstance(lo, str) else lo
-    return hi - lo
-
-
 def argmax_column(cols: Sequence[str]) -> Column:
     """Name of the row's largest column; on a tie the first listed wins."""
     values = F.array(*[F.col(c) for c in cols])

@@ -35,29 +35,11 @@ def group_mode(df: DataFrame, keys: Sequence[str], column: str, name: str | None
     return counted.groupBy(*keys).agg(top_value_by_count("_n", column).alias(name or column))
 
 
-def group_sums(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Sum of each column per group, named after the column."""
-    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
-
-
-def group_means(df: DataFrame, keys: Sequence[str], means: Mapping[str, str], count_name: str | None = None) -> DataFrame:
-    """Means of several columns (output name -> input column) and an optional row count."""
-    aggs = [F.avg(src).cast("double").alias(dst) for dst, src in means.items()]
-    if count_name:
-        aggs.append(F.count(F.lit(1)).alias(count_name))
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def pair_counts(df: DataFrame, origin: str, dest: str, name: str = "total_viajes") -> DataFrame:
     """Rows per directed (origin, destination) pair."""
     return df.groupBy(origin, dest).agg(F.count(F.lit(1)).alias(name))
 
 
-def distinct_counts(df: DataFrame, keys: Sequence[str], cols: Mapping[str, str]) -> DataFrame:
-    """Exact distinct non-null counts of several columns per group (name -> column)."""
-    return df.groupBy(*keys).agg(*[F.count_distinct(c).alias(n) for n, c in cols.items()])
-
-
 def daily_stats(df: DataFrame, entity: str, date: str, value: str) -> DataFrame:
     """Mean, max, min and range of a value per entity and day."""
     return (

@@ -64,11 +64,6 @@ def clean(df: DataFrame, copy_key: Sequence[str] | None = None) -> DataFrame:
     return dedupe_rows(drop_incomplete(df), copy_key)
 
 
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose column equals a literal exactly (case and spaces included)."""
-    return df.where(F.col(column) == F.lit(value))
-
-
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Select and alias columns in mapping order, keeping repeated rows."""
     return df.select([F.col(src).alias(dst) for src, dst in mapping.items()])

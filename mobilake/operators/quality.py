@@ -21,29 +21,21 @@ def _missing(df: DataFrame, column: str) -> Column:
     return c.isNull()
 
 
-def missing_columns(df: DataFrame, cols: Sequence[str], name: str = "columna") -> DataFrame:
-    """One row per input row and listed column that holds a null (or NaN): the row plus the column name.
+def missing_columns(df: DataFrame, cols: Sequence[str], name: str = "columna", nan: bool = True) -> DataFrame:
+    """One row per input row and listed column that holds a null (or NaN, unless ``nan`` is false): the row plus the column name.
 
     Built as an array of the missing names per row, then exploded: one
     narrow pass, no shuffle.
     """
-    return df.withColumn(name, F.explode(missing_names(df, cols, cols)))
+    return df.withColumn(name, F.explode(missing_names(df, cols, cols, nan)))
 
 
-def missing_names(df: DataFrame, cols: Sequence[str], names: Sequence[str]) -> Column:
-    """The names of a row's columns that hold a null (or NaN), in the given order."""
-    found = F.array(*[F.when(_missing(df, c), F.lit(name)) for c, name in zip(cols, names, strict=True)])
+def missing_names(df: DataFrame, cols: Sequence[str], names: Sequence[str], nan: bool = True) -> Column:
+    """The names of a row's columns that hold a null (or NaN, unless ``nan`` is false), in the given order."""
+    found = F.array(*[F.when(_missing(df, c) if nan else F.col(c).isNull(), F.lit(name)) for c, name in zip(cols, names, strict=True)])
     return F.filter(found, lambda x: x.isNotNull())
 
 
-def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows with a missing value in any required column."""
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | _missing(df, c)
-    return df.where(cond)
-
-
 def key_counts(df: DataFrame, keys: Sequence[str], name: str = "filas") -> DataFrame:
     """Key values that are null or held by more than one row, with their row counts."""
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

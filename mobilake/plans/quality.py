@@ -131,7 +131,7 @@ def municipal_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
         if table not in tables:
             continue
         df = tables[table]
-        missing = missing_columns(df.select("id", *[c for c in cols if c != "id"]), cols, "_col")
+        missing = missing_columns(df.select("id", *[c for c in cols if c != "id"]), cols, "_col", nan=False)
         parts.append(missing.select(
             F.lit(table).alias("tabla"), F.lit("no_nulo").alias("regla"), F.col("_col").alias("columna"),
             F.col("id").cast("bigint").alias("id"), F.lit(None).cast("string").alias("valor"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mobilake.operators.cleaning import conform_schema
-from mobilake.session import run_concurrently
+from mobilake.session import run_concurrently, work_root
 from mobilake.sources.lake import cluster_by_partition
 
 
@@ -115,9 +115,10 @@ def merge_by_key(batch: DataFrame, qualified: str, key: str, partition_column: s
 
     Only the partitions the merge touches are rewritten: those the batch
     writes to and those holding a row the batch replaces.  Their new contents
-    are staged with ``checkpoint()`` (the table cannot be overwritten while
+    are staged in the shared folder (the table cannot be overwritten while
     the same plan reads it), then swapped in with a dynamic partition
-    overwrite.  The staged rows are clustered by partition first, so each
+    overwrite, by a session of its own, so that loads running beside it keep
+    their settings.  The staged rows are clustered by partition first, so each
     rewritten partition gets few files.  Applying the same batch again
     rewrites the same partitions with the same rows.
     """
@@ -132,13 +133,13 @@ def merge_by_key(batch: DataFrame, qualified: str, key: str, partition_column: s
     replaced_parts = table.join(keys, key, "left_semi").select(partition_column)
     touched = batch.select(partition_column).union(replaced_parts).distinct().checkpoint()
     kept = table.join(touched, partition_column, "left_semi").join(keys, key, "left_anti")
-    staged = cluster_by_partition(kept.unionByName(batch).select(*target_cols), [partition_column]).checkpoint()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.insertInto(qualified, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    path = f"{work_root(spark, 'merge')}/{uuid.uuid4().hex}"
+    cluster_by_partition(kept.unionByName(batch).select(*target_cols), [partition_column]).write.parquet(path)
+    own = spark.newSession()
+    own.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    own.read.parquet(path).write.insertInto(qualified, overwrite=True)
+    spark.catalog.refreshTable(qualified)
+    staged = spark.read.parquet(path)
     # an overwrite leaves partitions alone that get no rows: those whose last row moved elsewhere
     emptied = touched.join(staged.select(partition_column).distinct(), partition_column, "left_anti").collect()
     for (value,) in emptied:

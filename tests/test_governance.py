@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mobilake.operators.quality import audit_contents, describe_columns
 from mobilake.plans import erasure
+from mobilake.plans.analyst import drill_through
 from mobilake.plans.parking import occupancy_fact, occupancy_swing_before_after, register_occupancy_function
 from mobilake.plans.riders import rider_type_history
 
@@ -104,3 +105,20 @@ def test_periods_of_riders_across_months(spark):
              (6, 5, "otro", at(3, 2)), (7, 5, "Ocasional", at(4, 1)), (8, 5, "Anual", at(4, 2)), (9, 6, "otro", at(1, 1))]
     got = rider_type_history(spark.createDataFrame(trips, "id long, usuario_id long, tipo_usuario string, fecha_hora_inicio timestamp_ntz")).orderBy("desde").collect()
     assert [tuple(r) for r in got] == [(5, "Anual", at(1, 1), at(3, 1), 4), (5, "Ocasional", at(3, 1), at(4, 2), 2), (5, "Anual", at(4, 2), None, 1)]
+
+
+def test_filters_on_several_dimensions_prune_the_fact_and_keep_trips_once(spark, tmp_path):
+    trips = [(i, i % 5, f"2024-01-0{1 + i % 4}", i % 3) for i in range(60)]
+    spark.createDataFrame(trips, "id long, usuario_id long, fecha string, dock long").write.partitionBy("fecha").parquet(str(tmp_path / "f"))
+    # rider 2 is listed twice with the wanted type
+    spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "b"), (None, "b")], "usuario_id long, tipo string").write.parquet(str(tmp_path / "r"))
+    spark.createDataFrame([(dt.date(2024, 1, d), "impar par".split()[1 - d % 2]) for d in range(1, 5)], "fecha date, clase string").write.parquet(str(tmp_path / "d"))
+    fact, riders, days = (spark.read.parquet(str(tmp_path / n)) for n in "frd")
+    dims = {"riders": (riders, "usuario_id"), "days": (days, "fecha")}
+    found = drill_through(fact, dims, {"riders": {"tipo": "b"}, "days": {"clase": "par"}, "fact": {"dock": [0, 1]}}, [F.col("id")], 7)
+    want = [i for i, user, day, dock in trips if user in (2, 3) and int(day[-1]) % 2 == 0 and dock in (0, 1)]
+    assert [r["id"] for r in found.collect()] == want[:7] and found.columns == fact.columns
+    assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()
+    assert drill_through(fact, dims, {}, [F.col("id")], 100).count() == 60
+    with pytest.raises(ValueError, match="docks"):
+        drill_through(fact, dims, {"docks": {"id": 1}}, [F.col("id")])
