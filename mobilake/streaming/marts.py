@@ -19,7 +19,7 @@ from mobilake.functions import hour_of
 from mobilake.plans.bikes import TRIP_COPY_KEY, route_counts
 from mobilake.plans.parking import daily_extremes, occupancy_fact_from_daily
 from mobilake.plans.traffic import label_sums, profile_from_label_sums
-from mobilake.streaming.ingest import dedupe_stream, read_arrivals, use_rocksdb_state
+from mobilake.streaming.ingest import dedupe_stream, read_arrivals, rocksdb_state
 
 
 def _overwrite_each_batch(state: DataFrame, finish, output: str, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
@@ -28,7 +28,8 @@ def _overwrite_each_batch(state: DataFrame, finish, output: str, checkpoint: str
 
     writer = state.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with rocksdb_state(state.sparkSession):
+        return writer.start()
 
 
 def hourly_traffic_profile(
@@ -36,7 +37,6 @@ def hourly_traffic_profile(
     files_per_batch: int = 1000, available_now: bool = True,
 ) -> StreamingQuery:
     """Hourly traffic profile (modal label, class sums, dominant class) rewritten after each batch."""
-    use_rocksdb_state(spark)
     readings = dedupe_stream(read_arrivals(spark, input_dir, schema, files_per_batch))
     state = label_sums(readings.withColumn("hora", hour_of("fecha_hora")), ["hora"])
     return _overwrite_each_batch(
@@ -49,7 +49,6 @@ def route_count_stream(
     files_per_batch: int = 1000, available_now: bool = True,
 ) -> StreamingQuery:
     """Running trip counts per directed dock pair, rewritten after each batch."""
-    use_rocksdb_state(spark)
     trips = dedupe_stream(read_arrivals(spark, input_dir, schema, files_per_batch), TRIP_COPY_KEY)
     return _overwrite_each_batch(route_counts(trips), lambda b: b, output, checkpoint, "route_counts", available_now)
 
@@ -59,7 +58,6 @@ def occupancy_fact_stream(
     files_per_batch: int = 1000, available_now: bool = True,
 ) -> StreamingQuery:
     """Mean daily and weekly occupancy swing per car park; a late reading reopens its day and week."""
-    use_rocksdb_state(spark)
     readings = dedupe_stream(read_arrivals(spark, input_dir, schema, files_per_batch))
     return _overwrite_each_batch(
         daily_extremes(readings), occupancy_fact_from_daily, output, checkpoint, "occupancy_fact", available_now
@@ -76,7 +74,6 @@ def sensor_hour_windows(
     ``lateness``) passes its end; readings arriving later than that are
     dropped, and repeats within the lateness bound count once.
     """
-    use_rocksdb_state(spark)
     readings = (
         read_arrivals(spark, input_dir, schema, files_per_batch)
         .dropna(subset=["sensor_id", "fecha_hora"])
@@ -100,4 +97,5 @@ def sensor_hour_windows(
     )
     writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).queryName("sensor_hour_windows")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(output)
+    with rocksdb_state(spark):
+        return writer.start(output)

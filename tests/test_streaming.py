@@ -56,6 +56,20 @@ def test_trip_ingest_survives_restart_and_late_repeats(spark, tmp_path):
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_state_has_a_part_per_core_and_the_session_keeps_its_settings(spark, tmp_path):
+    arrivals, ckpt = str(tmp_path / "in"), tmp_path / "ckpt"
+    _arrive(arrivals, "a", [_trip(1, T0)], TRIP_ARROW, 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        ingest.trip_ingest(spark, arrivals, struct_of(TRIPS_RAW_DDL), str(tmp_path / "out"), str(ckpt)).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "37"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in (ckpt / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == max(4, spark.sparkContext.defaultParallelism)
+
+
 def test_route_counts_stream_matches_batch(spark, tmp_path):
     arrivals, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     batches = [
