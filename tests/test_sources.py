@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import hashlib
 import os
 import uuid
@@ -98,6 +99,24 @@ def test_landing_reports_missing_files(spark, tmp_path):
     assert bytes(stored["content"]) == b"x,y\n1,2\n"
 
 
+def test_large_files_land_in_parts_byte_for_byte(spark, tmp_path):
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    # made-up contents: a byte order mark, several line ends, invalid UTF-8, and files with and without a last line end
+    files = {
+        "a.csv": b"\xef\xbb\xbfx,y\r\n\n1,\xff\xfe2\n" * 40, "b.csv": b"\n\n" + b"abc\rdef\n" * 50 + b"end",
+        "c.bin": bytes(range(256)) * 3, "d.csv.gz": gzip.compress(bytes(range(256))), "e.csv": b"small\n",
+    }
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    for _ in range(2):
+        found = landing.land_raw(spark, str(folder), list(files), str(tmp_path / "landing"), part_bytes=100)
+        assert {r["nombre_fichero"]: (r["bytes"], r["sha256"]) for r in found.collect()} == {n: (len(c), hashlib.sha256(c).hexdigest()) for n, c in files.items()}
+    stored = spark.read.parquet(str(tmp_path / "landing")).orderBy("parte").collect()
+    assert {n: b"".join(r["content"] for r in stored if r["nombre_fichero"] == n) for n in files} == files
+    assert all(len(r["content"]) <= 100 for r in stored if r["nombre_fichero"] != "d.csv.gz")
+
+
 def test_jdbc_round_trip_with_parallel_reads(spark):
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
