@@ -130,7 +130,7 @@ def _rewritten(sure: DataFrame) -> DataFrame:
 
 
 def find_personal_data(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_training: int = 20_000, precision: float = 0.98,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", full_weight: int = 20_000, precision: float = 0.98,
 ) -> DataFrame:
     """Spans of e-mail addresses, IP addresses, payment cards and phone numbers.
 
@@ -138,7 +138,8 @@ def find_personal_data(
     overlapping spans, such as numbers without country code and addresses with "(at)".  Gradient-boosted trees learn from format and
     context: confirmed spans, also rewritten into the wider forms, against dates, prices,
     versions and the like.  They add the proposals above a threshold, set for each kind, at which held-out examples reach
-    ``precision``.  The trees see at most ``max_training`` examples, chosen by hash; all proposals are scored.
+    ``precision``.  All examples teach and test; those of common kinds weigh less each, so that no kind and label
+    together outweighs its equal share of ``full_weight`` examples.
 
     One row per document: ``row``, ``id`` and ``spans``, an array of ``start``, ``place`` (of the kind
     in ``KINDS``), ``end`` (code points, end exclusive) and ``rule``
@@ -157,32 +158,33 @@ def find_personal_data(
     # a proposal without an exact span has no label unless it is clearly something else
     label = F.when(F.col("reach") > F.col("start"), 1.0).when(F.col("found").rlike(CLEARLY_OTHER), 0.0)
     proposals = _with_features(wide.select(*found.columns, label.alias("label")).union(_rewritten(exact))).checkpoint()
-    added = _select(proposals, max_training, precision)
+    added = _select(proposals, full_weight, precision)
     spans = sure if added is None else sure.union(added)
     every = found.where(F.col("rule").isNull()).select("row", "id", *(F.lit(None).cast(t).alias(n) for n, t in [("start", "long"), ("place", "int"), ("end", "long"), ("rule", "boolean")]))
     span = F.when(F.col("start").isNotNull(), F.struct("start", "place", "end", "rule"))
     return every.union(spans).groupBy("row", "id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
 
 
-def _select(proposals: DataFrame, max_training: int, precision: float) -> DataFrame | None:
+def _select(proposals: DataFrame, full_weight: int, precision: float) -> DataFrame | None:
     """Proposals without a label that the trees accept."""
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposals)
-    labelled = vectors.where(F.col("label").isNotNull()).withColumn("order", F.xxhash64("found", "before", "row"))
-    # rare kinds keep all their examples, common ones an equal share
-    sizes = labelled.groupBy("place", "label").count().collect()
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    # examples that look alike to the trees become one with their number as weight
+    held = F.xxhash64("found", "before", "row") % 2 != 0
+    alike = proposals.where(F.col("label").isNotNull()).groupBy("place", "label", held.alias("held"), *FEATURES).agg(F.count("*").alias("n")).checkpoint()
+    sizes = alike.groupBy("place", "label").agg(F.sum("n").alias("count")).collect()
     if len({r["label"] for r in sizes}) < 2:
         return None
-    share = F.coalesce(*(F.when((F.col("place") == r["place"]) & (F.col("label") == r["label"]), max_training / len(sizes) / r["count"]) for r in sizes))
-    sample = labelled.where(F.pmod(F.xxhash64("order"), F.lit(1 << 30)) < share * (1 << 30)).select("place", "label", "features", "order")
-    sample = sample.orderBy("order").limit(max_training).checkpoint()
-    learn, held = sample.where("order % 2 = 0"), sample.where("order % 2 != 0")
+    share = F.coalesce(*(
+        F.when((F.col("place") == r["place"]) & (F.col("label") == r["label"]), min(1.0, full_weight / len(sizes) / r["count"])) for r in sizes))
+    examples = assembler.transform(alike.withColumn("weight", F.col("n") * share))
+    learn, test = examples.where(~F.col("held")), examples.where("held")
     if learn.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=12, maxDepth=4, seed=5).fit(learn)
+    model = GBTClassifier(maxIter=12, maxDepth=4, seed=5, weightCol="weight").fit(learn)
     chance = vector_to_array("probability")[1]
-    scores = model.transform(held).select("place", F.round(chance, 3).alias("chance"), "label")
+    scores = model.transform(test).select("place", F.round(chance, 3).alias("chance"), "label", "weight")
     # at most a thousand different chances of each kind after rounding
-    levels = scores.groupBy("place", "chance").agg(F.count("*").alias("n"), F.sum("label").alias("right")).orderBy(F.desc("chance")).collect()
+    levels = scores.groupBy("place", "chance").agg(F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("right")).orderBy(F.desc("chance")).collect()
     thresholds = {}
     for place in range(len(KINDS)):
         n, right = 0, 0
@@ -193,7 +195,7 @@ def _select(proposals: DataFrame, max_training: int, precision: float) -> DataFr
     if not thresholds:
         return None
     least = F.coalesce(*(F.when(F.col("place") == k, x) for k, x in thresholds.items()))
-    return model.transform(vectors.where("label IS NULL")).where(F.round(chance, 3) >= least).select(
+    return model.transform(assembler.transform(proposals.where("label IS NULL"))).where(F.round(chance, 3) >= least).select(
         "row", "id", "start", "place", "end", F.lit(False).alias("rule")
     )
 

@@ -213,6 +213,9 @@ def test_personal_data_in_wider_forms(spark):
     df = spark.createDataFrame(list(enumerate(exact + wide)), "doc_id long, text string")
     clean = [r["text"] for r in personal.redact(df).orderBy("doc_id").collect()]
     assert clean[300:] == ["ask [EMAIL]. Then wait", "my number is [PHONE], thanks", *wide[2:]]
+    # examples of common kinds weigh less, but all of them teach
+    light = [r["text"] for r in personal.redact(df, full_weight=12).orderBy("doc_id").collect()]
+    assert light[300:] == clean[300:]
     assert all("[EMAIL]" in x and "[PHONE], since 2021-03-" in x for x in clean[:300])
 
 
