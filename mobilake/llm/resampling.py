@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobilake.llm.batches import ChunkTable, slices, split_words
+from mobilake.operators.joins import stored_keys
 from mobilake.session import shared_dir
 
 BUCKETS = 1 << 14
@@ -52,13 +53,13 @@ def _source(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def log_ratios(docs: DataFrame, target_ids: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
-    """Per bucket, log probability in the target documents less that in all documents."""
+def log_ratios(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
+    """Per bucket, log probability in the documents whose ``id`` is in ``target`` less that in all documents."""
 
     def count(batches):
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for part in slices(batches, "text"):
-            wanted = np.isin(part.column("id").fill_null(-1).to_numpy(), target_ids)
+            wanted = part.column("wanted").is_valid().to_pylist()
             for buckets, good in zip(ngram_buckets(part.column("text")), wanted):
                 own = np.bincount(buckets, minlength=BUCKETS)
                 raw += own
@@ -67,7 +68,8 @@ def log_ratios(docs: DataFrame, target_ids: np.ndarray, id_col: str = "doc_id",
         some = np.flatnonzero(raw)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(raw[some]), pa.array(target[some])], names=["bucket", "raw", "target"])
 
-    sums = _source(docs, id_col, text_col).mapInArrow(count, "bucket long, raw long, target long")
+    marked = _source(docs, id_col, text_col).join(stored_keys(target.select("id", F.lit(True).alias("wanted"))), "id", "left")
+    sums = marked.mapInArrow(count, "bucket long, raw long, target long")
     sums = sums.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toPandas().to_numpy(np.int64)
     raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
     raw[sums[:, 0]] += sums[:, 1]
@@ -96,7 +98,7 @@ def _kth_largest(keys: DataFrame, k: int) -> float:
 
 
 def resample_by_quality(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, keep: int | None = None, seed: int = 11,
+    docs: DataFrame, labels: DataFrame, max_labelled: int | None = None, keep: int | None = None, seed: int = 11,
     id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
 ) -> DataFrame:
     """Draw documents that read like the ones labelled good.
@@ -104,8 +106,8 @@ def resample_by_quality(
     A document's weight is the ratio of its n-grams' probability in good text to that in
     all text.  ``keep`` documents are drawn without replacement by the largest sums of log weight and Gumbel noise.
     Without ``keep`` the number is that of documents whose weight lies above the
-    cut that best tells good from bad labels, over all labelled documents.  The good text is that of at most ``max_labelled`` labelled ids,
-    chosen by hash; the counts of n-grams in all text cover every document.
+    cut that best tells good from bad labels, over all labelled documents.  The text of every document labelled good teaches what good text is,
+    unless the caller allows only ``max_labelled`` labels, chosen by hash; the counts of n-grams in all text cover every document.
 
     Returns ``id_col``, ``log_weight``, ``kept`` and ``version`` (hash of the text, which tells rows of one id apart) per row.  Null texts count as
     empty, with log weight 0.  Without labels of both kinds nothing is rejected.
@@ -114,10 +116,8 @@ def resample_by_quality(
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).groupBy(F.col(id_col).cast("long").alias("id")).agg(
         (F.min(label_col) == 1).alias("good")
     )
-    # a share by hash bounds what reaches the driver, whatever the number of partitions
-    share, hashed = max_labelled / max(1, known.count()), F.pmod(F.xxhash64("id"), F.lit(1 << 32))
-    sample = known.where(hashed < share * (1 << 32)).withColumn("hash", hashed).toPandas().sort_values(["hash", "id"]).head(max_labelled)
-    ratios = log_ratios(docs, sample["id"].to_numpy(np.int64)[sample["good"].to_numpy(bool)], id_col, text_col)
+    teaching = known if max_labelled is None else known.orderBy(F.pmod(F.xxhash64("id"), F.lit(1 << 32)), "id").limit(max_labelled)
+    ratios = log_ratios(docs, teaching.where("good"), id_col, text_col)
 
     def weigh(batches):
         for part in slices(batches, "text"):

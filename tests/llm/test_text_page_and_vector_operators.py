@@ -170,6 +170,13 @@ def test_quality_selection_separates_held_out_labels(spark, empty):
     assert resampling.resample_by_quality(df, labels.where("false")).where("not kept").count() == 0
 
 
+def test_every_good_document_teaches_quality(spark):
+    df = spark.range(25_000).selectExpr("id AS doc_id", "concat('word', id % 97, ' other', id % 89) AS text")
+    labels = df.selectExpr("doc_id", "cast(doc_id % 89 > 40 AS int) AS quality")
+    weights = [{r["doc_id"]: r["log_weight"] for r in resampling.resample_by_quality(df, labels, **bound).collect()} for bound in ({}, {"max_labelled": 25_000})]
+    assert weights[0] == weights[1]
+
+
 def test_personal_data_spans(spark, docs, empty):
     # addresses and numbers are made up for the test
     text = "🙂 a.b@mail.example.com, 300.1.1.1 10.0.0.255, 4111 1111 1111 1111, 4111111111111112, +1 (555) 010-0199"
