@@ -7,7 +7,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mobilake.operators.joins import anti_filter, semi_filter
+from mobilake.operators.joins import anti_filter, semi_filter, stored_keys
 from mobilake.plans.bikes import PROCESSED_TRIPS_SQL, USER_DIMENSION_SQL
 from mobilake.session import run_concurrently
 from mobilake.sources.lake import path_exists, write_dataset
@@ -53,7 +53,8 @@ def erase_riders(spark: SparkSession, riders: DataFrame, root: str, journal: str
     belong to nobody and stay.  See ``keep_only`` for runs that stop midway.
     """
     stored = {name: spark.read.parquet(f"{root}/{name}") for name in [*RIDER_DATASETS, TRACK_DATASET]}
-    trips = semi_filter(stored["raw/bicimad_usos"], riders, "usuario_id").selectExpr("id AS viaje_id")
+    riders = stored_keys(riders.where("usuario_id IS NOT NULL").select("usuario_id"))
+    trips = stored_keys(semi_filter(stored["raw/bicimad_usos"], riders, "usuario_id").selectExpr("id AS viaje_id").where("viaje_id IS NOT NULL"))
     kept = {name: anti_filter(stored[name], riders, "usuario_id") for name in RIDER_DATASETS}
     return keep_only(kept | {TRACK_DATASET: anti_filter(stored[TRACK_DATASET], trips, "viaje_id")}, root, journal)
 

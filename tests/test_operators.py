@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from mobilake.operators import joins
 from mobilake.operators.aggregates import correlate, group_mode
 from mobilake.operators.cleaning import clean, conform_schema, enrich_if_dated
 from mobilake.operators.ranking import sort_desc, top_k, top_per_group
@@ -188,3 +189,16 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     assert a == b
     counts = bikes.route_counts(bikes.clean_trip_events(raw))
     assert counts.agg(F.sum("total_viajes")).first()[0] == bikes.clean_trip_events(raw).count()
+
+
+def test_stored_keys_reach_every_executor_while_they_are_few(spark):
+    keys, table = spark.createDataFrame([(1,), (1,), (3,)], "id long"), spark.range(5)
+    few, many = joins.stored_keys(keys), joins.stored_keys(keys, most_sent=1)
+    assert sorted(r[0] for r in few.collect()) == sorted(r[0] for r in many.collect()) == [1, 3]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [joins.anti_filter(table, k, "id")._jdf.queryExecution().executedPlan().toString() for k in (few, many)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert ["BroadcastHashJoin" in p for p in plans] == [True, False]
