@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mobilake.operators.cleaning import clean
 from mobilake.operators.graph import pagerank
+from mobilake.operators.learning import in_small_parts
 from mobilake.plans import advanced, bikes, learning, parking
 
 
@@ -186,3 +187,8 @@ def test_dock_hourly_rebalancing_equals_brute_force_on_small_rows(spark):
     for key, (out, arr) in want.items():
         assert got[key][:3] == (out, arr, len(days))
         assert got[key][3] == pytest.approx((arr - out) / len(days))
+
+
+def test_training_rows_lie_in_small_partitions(spark):
+    parts = in_small_parts(spark.range(10).coalesce(1), most_rows=3)
+    assert parts.rdd.getNumPartitions() == 4 and sorted(r[0] for r in parts.collect()) == list(range(10))
