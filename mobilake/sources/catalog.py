@@ -9,7 +9,7 @@ write itself, so the data is not scanned twice to count it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -109,6 +109,13 @@ def create_partitioned_table(
     return qualified
 
 
+def in_partitions(table: DataFrame, partition_column: str, values: Iterable) -> DataFrame:
+    """Rows of the named partitions only; the files of the others are not read."""
+    values = set(values)
+    wanted = F.col(partition_column).isin(sorted(values - {None}))
+    return table.where(wanted | F.col(partition_column).isNull() if None in values else wanted)
+
+
 def merge_by_key(batch: DataFrame, qualified: str, key: str, partition_column: str) -> DataFrame:
     """Upsert ``batch`` into a partitioned table by ``key``: batch rows replace rows with the same key,
     new keys are inserted, other rows stay.
@@ -131,18 +138,17 @@ def merge_by_key(batch: DataFrame, qualified: str, key: str, partition_column: s
     if keys.count() != batch.count():
         raise ValueError(f"the batch holds a {key} more than once")
     replaced_parts = table.join(keys, key, "left_semi").select(partition_column)
-    touched = batch.select(partition_column).union(replaced_parts).distinct().checkpoint()
-    kept = table.join(touched, partition_column, "left_semi").join(keys, key, "left_anti")
+    touched = {value for (value,) in batch.select(partition_column).union(replaced_parts).distinct().collect()}
+    kept = in_partitions(table, partition_column, touched).join(keys, key, "left_anti")
     path = f"{work_root(spark, 'merge')}/{uuid.uuid4().hex}"
     cluster_by_partition(kept.unionByName(batch).select(*target_cols), [partition_column]).write.parquet(path)
     own = spark.newSession()
     own.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     own.read.parquet(path).write.insertInto(qualified, overwrite=True)
     spark.catalog.refreshTable(qualified)
-    staged = spark.read.parquet(path)
+    filled = {value for (value,) in spark.read.parquet(path).select(partition_column).distinct().collect()}
     # an overwrite leaves partitions alone that get no rows: those whose last row moved elsewhere
-    emptied = touched.join(staged.select(partition_column).distinct(), partition_column, "left_anti").collect()
-    for (value,) in emptied:
+    for value in touched - filled - {None}:
         spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS PARTITION (`{partition_column}` = '{value}')")
     return spark.table(qualified)
 

@@ -91,6 +91,15 @@ def test_upsert_moves_the_only_trip_of_a_date(spark, tmp_path):
         catalog.merge_by_key(rows((5, 3), (5, 4)), table, "id", "fecha")
 
 
+def test_upsert_reads_only_the_partitions_it_rewrites(spark, tmp_path):
+    table = catalog.create_partitioned_table(spark, "pruned", "trips", "id BIGINT, fecha DATE", "fecha", str(tmp_path / "t"))
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    spark.createDataFrame([*enumerate(days), (9, None)], "id long, fecha date").write.insertInto(table, overwrite=True)
+    kept = catalog.in_partitions(spark.table(table), "fecha", [days[1], None])
+    assert sorted(r["id"] for r in kept.collect()) == [1, 9]
+    assert all("fecha=2024-01-02" in f or "__HIVE_DEFAULT_PARTITION__" in f for f in kept.inputFiles())
+
+
 @pytest.mark.parametrize("name", ["with space", "año", "plain"])
 def test_overwriting_the_own_input_is_refused(spark, tmp_path, name):
     path = str(tmp_path / name)
