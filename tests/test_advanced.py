@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from mobilake.operators.cleaning import clean
@@ -105,6 +106,8 @@ def test_congestion_classifier_beats_majority(spark, data_root, tmp_path):
     majority = known.where(F.dayofmonth("fecha_hora") < 25).groupBy("nivel_congestion").count().orderBy(F.desc("count")).first()[0]
     base = test.select(F.avg((F.col("nivel_congestion") == F.lit(majority)).cast("double"))).first()[0]
     assert acc >= base + 0.10
+    forest = PipelineModel.load(str(tmp_path / "cls")).stages[-2]
+    assert forest.getCacheNodeIds(), "each level of the trees would start again from the roots"
 
 
 def test_occupancy_forecast_beats_a_flat_guess_on_the_held_out_day(spark, data_root):
