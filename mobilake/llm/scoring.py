@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobilake.llm import attention
@@ -161,8 +161,12 @@ def score_documents(
     kind, id_type = np.min_scalar_type(sp.vocab_size()), source.schema["id"].dataType.simpleString()
     seen = stored(source.mapInArrow(_read(model_file, kind, block_bytes),
         f"id {id_type}, held_out boolean, block long, tokens array<int>, pieces binary, place int, word binary, n long"), "seen_texts", "zstd")
-    words, texts = seen.where("word IS NOT NULL").select("block", "place", "word", "n"), seen.where("word IS NULL")
-    counts = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").checkpoint()
+    words, texts = seen.where("word IS NOT NULL"), seen.where("word IS NULL")
+    # a block lists a word once, so one shuffle gives every block its words' corpus counts and marks each word's first block
+    everywhere = Window.partitionBy("word")
+    met = stored(words.select("block", "place", "word", F.sum("n").over(everywhere).alias("n"), (F.col("block") == F.min("block").over(everywhere)).alias("first")),
+        "met_words", "zstd")
+    counts = met.where("first AND n > 0").select("word", "n")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     begins = np.array([sp.id_to_piece(i).startswith("▁") or i == END_PIECE for i in range(sp.vocab_size())])
@@ -208,7 +212,7 @@ def score_documents(
             "train_tokens": pa.array([total] * table.num_rows, pa.int64()), "base_score": pa.array(base_score, pa.float64()), "score": pa.array(mixed_score, pa.float64()),
         })
 
-    met = words.select("block", "place", "word").join(counts, "word", "left").select(F.col("block").alias("of"), "place", "word", F.coalesce("n", F.lit(0)).alias("n"))
-    scored = texts.select("id", "held_out", "block", "tokens").groupBy("block").cogroup(met.groupBy("of")).applyInArrow(
+    known = met.select(F.col("block").alias("of"), "place", "word", "n")
+    scored = texts.select("id", "held_out", "block", "tokens").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(
         score, f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("id", id_col)
