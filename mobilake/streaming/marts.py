@@ -9,10 +9,15 @@ restart writes the same result again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructType
 
 from mobilake.functions.time import as_utc, from_utc
 from mobilake.functions import hour_of
@@ -64,6 +69,41 @@ def occupancy_fact_stream(
     )
 
 
+COUNTED = ["total_vehiculos", "coches", "motos", "camiones", "buses"]
+SENSOR_GROUPS = 256
+HOUR, PANDAS_MICROS, MISSING = 3_600_000_000, 9_200_000_000_000_000, -(2**63)
+
+
+def _closed_windows(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Sums of the hours that the watermark has passed; the different readings of later hours stay in state."""
+    def column(values: pd.Series) -> pa.Array:
+        plain = values.to_numpy()
+        return pa.array(plain, mask=plain == MISSING) if plain.dtype == "int64" else pa.array(values, from_pandas=True)
+
+    parts = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
+    parts += [pa.table({name: column(new[name]) for name in new.columns.drop(["sensors", "event_time"])}) for new in arrived if len(new)]
+    if not parts:
+        return
+    readings = pa.concat_tables(parts, promote_options="default")
+    readings = readings.group_by(readings.column_names, use_threads=False).aggregate([])
+    start = readings["micros"].to_numpy() // HOUR * HOUR
+    closed = start + HOUR <= state.getCurrentWatermarkMs() * 1000
+    if closed.all():
+        if state.exists:
+            state.remove()
+    else:
+        later, sink = readings.filter(pa.array(~closed)), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, later.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as stream:
+            stream.write_table(later)
+        state.update((sink.getvalue().to_pybytes(),))
+        # a timeout fires after its instant has passed, a window closes when its end is reached
+        state.setTimeoutTimestamp(int(start[~closed].min() + HOUR) // 1000 - 1)
+    if closed.any():
+        done = readings.append_column("start", pa.array(start)).filter(pa.array(closed)).group_by(["sensor_id", "start"], use_threads=False)
+        sums = done.aggregate([([], "count_all"), *((c, "sum") for c in COUNTED)])
+        yield sums.rename_columns(["sensor_id", "start", "lecturas", *COUNTED]).to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+
+
 def sensor_hour_windows(
     spark: SparkSession, input_dir: str, schema: StructType, output: str, checkpoint: str,
     lateness: str = "2 hours", files_per_batch: int = 1000, available_now: bool = True,
@@ -71,30 +111,27 @@ def sensor_hour_windows(
     """Per sensor, one-hour event-time windows of vehicle counts.
 
     A window is emitted once the watermark (latest event time minus
-    ``lateness``) passes its end; readings arriving later than that are
-    dropped, and repeats within the lateness bound count once.
+    ``lateness``) passes its end.  Readings older than the watermark are
+    dropped, and repeats of a reading count once.  State is one entry for each group of sensors,
+    not for each reading.
     """
+    # whole numbers stay exact in pandas only without nulls
+    numbers = {f.name: F.coalesce(f.name, F.lit(MISSING)) for f in schema if f.dataType == LongType()}
     readings = (
         read_arrivals(spark, input_dir, schema, files_per_batch)
         .dropna(subset=["sensor_id", "fecha_hora"])
-        .withColumn("event_time", as_utc("fecha_hora"))
+        .withColumns(numbers | {"micros": F.unix_micros(as_utc("fecha_hora")), "sensors": F.pmod(F.hash("sensor_id"), F.lit(SENSOR_GROUPS))})
+        # pandas holds no instant beyond these
+        .withColumn("event_time", F.timestamp_micros(F.greatest(F.least("micros", F.lit(PANDAS_MICROS)), F.lit(-PANDAS_MICROS))))
         .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark()
-    )
-    windows = readings.groupBy("sensor_id", F.window("event_time", "1 hour")).agg(
-        F.count(F.lit(1)).alias("lecturas"),
-        F.sum("total_vehiculos").alias("total_vehiculos"),
-        F.sum("coches").alias("coches"),
-        F.sum("motos").alias("motos"),
-        F.sum("camiones").alias("camiones"),
-        F.sum("buses").alias("buses"),
+        .drop("fecha_hora")
     )
+    windows = readings.groupBy("sensors").applyInPandasWithState(
+        _closed_windows, "sensor_id long, start long, lecturas long, " + ", ".join(f"{c} long" for c in COUNTED),
+        "readings binary", "append", GroupStateTimeout.EventTimeTimeout)
+    start = F.timestamp_micros("start")
     out = windows.select(
-        "sensor_id",
-        from_utc("window.start").alias("ventana_inicio"),
-        from_utc("window.end").alias("ventana_fin"),
-        "lecturas", "total_vehiculos", "coches", "motos", "camiones", "buses",
-    )
+        "sensor_id", from_utc(start).alias("ventana_inicio"), from_utc(start + F.expr("INTERVAL 1 HOUR")).alias("ventana_fin"), "lecturas", *COUNTED)
     writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).queryName("sensor_hour_windows")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     with rocksdb_state(spark):

@@ -140,3 +140,19 @@ def test_sensor_windows_drop_readings_behind_the_watermark(spark, tmp_path):
     got = {r["ventana_inicio"]: (r["lecturas"], r["total_vehiculos"]) for r in spark.read.parquet(out).collect()}
     assert got[T0] == (2, 20)
     assert got[T0 + dt.timedelta(hours=5)] == (1, 10)
+
+
+def test_sensor_windows_hold_one_state_entry_for_many_readings(spark, tmp_path):
+    arrivals, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = struct_of(TRAFFIC_RAW_DDL)
+    first = [(1, T0 + dt.timedelta(minutes=m), 2**53 + 1, 4, None, None, 1, None, None if m % 2 else "Baja") for m in range(50)]
+    second = [*first[10:20], (1, T0 + dt.timedelta(minutes=55), 1, 1, 7, None, 1, 40, "Baja"), (1, T0 + dt.timedelta(hours=9), 1, 1, 0, 0, 0, 40, "Baja")]
+    updated = 0
+    for i, rows in enumerate([first, second]):
+        _arrive(arrivals, f"p{i}", rows, TRAFFIC_ARROW, i)
+        query = marts.sensor_hour_windows(spark, arrivals, schema, out, ckpt, files_per_batch=1)
+        query.awaitTermination()
+        updated += sum(s.numRowsUpdated for p in query.recentProgress for s in p.stateOperators)
+    got = [tuple(r) for r in spark.read.parquet(out).collect()]
+    assert got == [(1, T0, T0 + dt.timedelta(hours=1), 51, 50 * (2**53 + 1) + 1, 201, 7, None, 51)]
+    assert updated <= 4
