@@ -70,6 +70,7 @@ def occupancy_fact_stream(
 
 
 COUNTED = ["total_vehiculos", "coches", "motos", "camiones", "buses"]
+WINDOW = ["sensor_id", "start", "lecturas", *COUNTED]
 SENSOR_GROUPS = 256
 HOUR, PANDAS_MICROS, MISSING = 3_600_000_000, 9_200_000_000_000_000, -(2**63)
 
@@ -101,7 +102,9 @@ def _closed_windows(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupSta
     if closed.any():
         done = readings.append_column("start", pa.array(start)).filter(pa.array(closed)).group_by(["sensor_id", "start"], use_threads=False)
         sums = done.aggregate([([], "count_all"), *((c, "sum") for c in COUNTED)])
-        yield sums.rename_columns(["sensor_id", "start", "lecturas", *COUNTED]).to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+        # many windows to a row, since each row costs time on its way back to Spark
+        for part in sums.rename_columns(WINDOW).to_batches(max_chunksize=10_000):
+            yield pd.DataFrame({name: [part[name].fill_null(MISSING).to_numpy()] for name in WINDOW})
 
 
 def sensor_hour_windows(
@@ -127,11 +130,10 @@ def sensor_hour_windows(
         .drop("fecha_hora")
     )
     windows = readings.groupBy("sensors").applyInPandasWithState(
-        _closed_windows, "sensor_id long, start long, lecturas long, " + ", ".join(f"{c} long" for c in COUNTED),
-        "readings binary", "append", GroupStateTimeout.EventTimeTimeout)
-    start = F.timestamp_micros("start")
-    out = windows.select(
-        "sensor_id", from_utc(start).alias("ventana_inicio"), from_utc(start + F.expr("INTERVAL 1 HOUR")).alias("ventana_fin"), "lecturas", *COUNTED)
+        _closed_windows, ", ".join(f"{name} array<long>" for name in WINDOW), "readings binary", "append", GroupStateTimeout.EventTimeTimeout)
+    out = windows.select(F.inline(F.arrays_zip(*WINDOW))).select(
+        "sensor_id", from_utc(F.timestamp_micros("start")).alias("ventana_inicio"), from_utc(F.timestamp_micros(F.col("start") + HOUR)).alias("ventana_fin"),
+        "lecturas", *(F.nullif(c, F.lit(MISSING)).alias(c) for c in COUNTED))
     writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).queryName("sensor_hour_windows")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     with rocksdb_state(spark):
